@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .quantiles import quantile_group, quartile_cuts
+from .quantiles import maybe_broadcast, quantile_group, quartile_cuts
 
 DEFAULT_BLOCK_ROWS = 200_000
 
@@ -33,12 +33,12 @@ def with_quartile(df: DataFrame, target: str, groups: list[str] | None = None) -
     """Add ``quartile`` (1-4) of ``target`` by exact interpolated quartile cuts.
 
     1 if at most the 25th percentile, 2 if at most the median, 3 if at most
-    the 75th percentile, else 4.  Cuts are one row per group and are
-    broadcast (the number of groups is small by construction).
+    the 75th percentile, else 4.  Cuts are one row per group; they are
+    broadcast when there are few groups and shuffle-joined otherwise.
     """
     cuts = quartile_cuts(df, groups or [], target)
     if groups:
-        joined = df.join(F.broadcast(cuts), groups)
+        joined = df.join(maybe_broadcast(cuts, cuts.count()), groups)
     else:
         row = cuts.first()
         joined = df.withColumns({c: F.lit(row[c] if row else None).cast("double")
