@@ -142,7 +142,7 @@ def _rows(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """Pack the values of each shard into one row."""
     order = np.argsort(shards, kind="stable")
     found, starts = np.unique(shards[order], return_index=True)
-    packed = [pa.array([x.tobytes() for x in np.split(c[order], starts[1:])], pa.binary()) for c in columns]
+    packed = [pa.array([x.tobytes() for x in np.split(c[order], starts[1:])][:len(found)], pa.binary()) for c in columns]
     packed += [pa.nulls(len(found), pa.binary())] * (3 - len(packed))
     return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *packed], names=["shard", "a", "b", "c"])
 
@@ -295,7 +295,7 @@ def score_texts(docs: DataFrame, model: BigramModel, doc_id: str = "doc_id", tex
     repeated rows get equal scores.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, values, starts in _tokens(batches, 4000):
+        for part, values, starts in _tokens(batches, 2000):
             logs, counts = token_scores(model, values)
             base = np.log10((counts + 1) / (model.tokens + model.words + 1))
             sums = [np.add.reduceat(x, starts[:-1]) for x in ((counts > 0).astype(np.int64), base, logs)]

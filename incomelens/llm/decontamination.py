@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import SHINGLE_WORDS
-from .sizes import broadcast_if_small
+from .sizes import broadcast_if_small, short_lived_shuffles
 
 RADIUS = 19
 SIMILARITY = 0.8
@@ -61,6 +61,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     the others are never fingerprinted.  Items of fewer than five words, null
     texts and rows without an id take no part; repeated items count once.
     """
+    with short_lived_shuffles(docs.sparkSession):
+        return _find(docs, benchmark, doc_id, text, item_id, item_text)
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id: str, item_text: str) -> DataFrame:
     items = (benchmark.select(F.col(item_id).alias("item_id"), _words(F.col(item_text)).alias("words")).distinct()
              .select("item_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")))
     items = items.checkpoint()

@@ -5,8 +5,8 @@ that never lose a link:
 
 1. documents with equal sets are one class;
 2. a class goes on only if enough of its shingles occur in other classes;
-3. classes that share a minimum hash are compared with one of them, which
-   joins most near copies cheaply into components;
+3. classes that share a minimum hash are compared with the most typical of
+   them, which joins most near copies cheaply into components;
 4. a class goes on only if 80 % of its shingles occur in other components;
 5. the rest meets in a token-group matrix: similar classes form groups, each
    group stores the union of its shingles, the overlap of a query with the
@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .hashing import mix, shingle_set
-from .packed import PACKED, bucket_count, pack, shared_keys
-from .sizes import broadcast_if_small
+from .packed import PACKED, bucket_count, pack, shared_key_counts
+from .sizes import broadcast_if_small, short_lived_shuffles
 
-GROUP_ROWS = 32
+GROUP_ROWS = 128
 MIN_HASHES = 4
+SETS = "set_id long, typical double, shingles binary, min_hashes array<long>"
 
 
 def least_overlap(n: int) -> int:
@@ -80,20 +81,14 @@ def _pack_prefixes(buckets: int):
     return lambda batches: pack(prefixes(batches), buckets)
 
 
-def _count_owners(keys: np.ndarray, owners: np.ndarray) -> pa.Table:
-    pairs = np.unique(np.stack([owners, keys.view(np.int64)], 1), axis=0)[:, 0] if len(owners) else owners
-    found, counts = np.unique(pairs, return_counts=True)
-    return pa.table({"set_id": found.astype(np.int64), "shared": counts.astype(np.int64)})
-
-
 def _load_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in _texts(batches):
         sets = [shingle_set(x) for x in texts]
         lowest = [[int(mix(x ^ np.uint64(0x9E3779B9 * (i + 1))).min().astype(np.int64)) for i in range(MIN_HASHES)]
                   if len(x) else [] for x in sets]
         loaded = pa.RecordBatch.from_arrays(
-            [part.column("set_id"), pa.array([x.tobytes() for x in sets], pa.binary()),
-             pa.array(lowest, pa.list_(pa.int64()))], names=["set_id", "shingles", "min_hashes"])
+            [part.column("set_id"), part.column("typical"), pa.array([x.tobytes() for x in sets], pa.binary()),
+             pa.array(lowest, pa.list_(pa.int64()))], names=["set_id", "typical", "shingles", "min_hashes"])
         # another text under a repeated document id is not the set asked for
         yield loaded.filter(pa.array([_set_id(x) == i.as_py() for x, i in zip(sets, part.column("set_id"))], pa.bool_()))
 
@@ -114,15 +109,21 @@ def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = [(m["set_id"], np.frombuffer(m["shingles"], np.uint64)) for m in row["members"]]
             union = np.unique(np.concatenate([s for _, s in members]))
             if len(np.intersect1d(query, union, assume_unique=True)) >= least_overlap(len(query)):
-                links += [(row["set_id"], other) for other, s in members if similar(query, s)]
+                # the members are one component, so one link joins them all
+                link = next((i for i, s in members if similar(query, s)), None)
+                links += [(row["set_id"], link)] if link is not None else []
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)],
                                          names=["a", "b"])
 
 
 def _pivot_links(sets: DataFrame) -> DataFrame:
-    """Links of each set to the first set with the same minimum hash, if similar."""
-    keyed = sets.select("set_id", F.posexplode("min_hashes").alias("i", "low"))
-    pivots = keyed.groupBy("i", "low").agg(F.min("set_id").alias("b")).checkpoint()
+    """Links of each set to the most typical set with the same minimum hash, if similar.
+
+    An unchanged text shares all its shingles with its changed copies, a
+    changed copy doesn't, so the larger the shared part, the more typical.
+    """
+    keyed = sets.select("set_id", "typical", F.posexplode("min_hashes").alias("i", "low"))
+    pivots = keyed.groupBy("i", "low").agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("b")).checkpoint()
     pairs = (keyed.join(pivots, ["i", "low"]).where("set_id <> b")
              .select(F.col("set_id").alias("a"), "b").distinct())
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_shingles"))
@@ -130,34 +131,42 @@ def _pivot_links(sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInArrow(_verify, "a long, b long")
 
 
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            lists = [np.frombuffer(x.as_buffer(), np.int64) for x in part["shingles"]]
+            ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(ends, np.concatenate(lists))
+            yield pa.RecordBatch.from_arrays([part["set_id"], part["part"], tokens], names=["set_id", "part", "tokens"])
+
+
 def _matrix_links(sets: DataFrame) -> DataFrame:
-    """Links between sets of different components (``label``) by the token-group matrix."""
-    sizes = sets.groupBy("label").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    """Links between sets of different components (``label``) by the token-group matrix.
+
+    Groups are parts of one component.  Of two components, only the sets of the
+    smaller one ask.  One link per asking set and group is returned.
+    """
+    sizes = sets.groupBy("label").agg(F.count("*").alias("size"))
     grouped = (sets.join(sizes, "label")
-               .withColumn("group", F.struct("label", F.pmod(F.xxhash64("set_id"), "parts").alias("part"))))
-    grouped = grouped.select("set_id", "label", "group", "shingles").checkpoint()
-
-    def tokens(batches):
-        for batch in batches:
-            lists = [np.frombuffer(x.as_buffer(), np.int64) for x in batch["shingles"]]
-            ends = np.cumsum([0, *map(len, lists)])
-            values = np.concatenate(lists) if lists else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.ListArray.from_arrays(ends.astype(np.int32), values)],
-                                             names=["set_id", "tokens"])
-
-    listed = (grouped.select("set_id", "shingles").mapInArrow(tokens, "set_id long, tokens array<long>")
-              .select("set_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
-    owned = listed.join(grouped.select("set_id", "label", "group"), "set_id").checkpoint()
-    matrix = owned.select("token", "group", F.col("group.label").alias("group_label")).distinct()
-    rarity = owned.groupBy("token").agg(F.approx_count_distinct("label").alias("labels"))
-    # a similar set misses at most n - least_overlap(n) shingles: one of any n - least_overlap(n) + 1 is shared
-    rarest = Window.partitionBy("set_id").orderBy("labels", "token")
-    probes = (owned.join(rarity, "token").withColumn("place", F.row_number().over(rarest))
-              .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1))
-    candidates = (probes.select("set_id", "label", "token").join(matrix, "token")
-                  .where("label < group_label").select("set_id", "group").distinct())
-    members = grouped.groupBy("group").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
-    return (candidates.join(grouped.select("set_id", "shingles"), "set_id").join(members, "group")
+               .withColumn("part", F.xxhash64("label", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / GROUP_ROWS))))
+               .select("set_id", "label", "size", "part", "shingles").checkpoint())
+    groups = grouped.select("part", "label", "size").distinct().checkpoint()
+    listed = (grouped.select("set_id", "part", "shingles").mapInArrow(_tokens, "set_id long, part long, tokens array<long>")
+              .select("set_id", "part", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
+    matrix = listed.select("token", "part").distinct().checkpoint()
+    spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).checkpoint()
+    # a similar set misses at most n - least_overlap(n) shingles, so it has one of any n - least_overlap(n) + 1
+    rarest = Window.partitionBy("set_id").orderBy("groups", "token")
+    probes = (listed.join(spread, "token").withColumn("place", F.row_number().over(rarest))
+              .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).where("groups > 1")
+              .select("set_id", "token", F.col("part").alias("own")))
+    asking = groups.select(F.col("part").alias("own"), F.struct("size", "label").alias("own_rank"))
+    asked = groups.select("part", F.struct("size", "label").alias("rank"))
+    candidates = (probes.join(matrix, "token").where("own <> part").select("set_id", "own", "part").distinct()
+                  .join(asking, "own").join(asked, "part").where("own_rank < rank").select("set_id", "part"))
+    members = grouped.groupBy("part").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
+    return (candidates.join(grouped.select("set_id", "shingles"), "set_id").join(members, "part")
             .select("set_id", "shingles", "members").mapInArrow(_open_groups, "a long, b long"))
 
 
@@ -169,18 +178,23 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     reach.  Texts with fewer than five words are one shingle; null and blank
     texts have none and stay alone.  Repeated rows get equal results.
     """
+    with short_lived_shuffles(docs.sparkSession):
+        return _components(docs, doc_id, text)
+
+
+def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.dtypes[0][1]
     described = rows.mapInArrow(_describe, f"doc_id {kind}, n_shingles long, set_id long").checkpoint()
     buckets = bucket_count(0.4 * (described.agg(F.sum("n_shingles")).first()[0] or 0))
     classes = (described.where("set_id is not null").groupBy("set_id")
                .agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n")))
-    shared = (shared_keys(rows.select("text").mapInArrow(_pack_prefixes(buckets), PACKED), _count_owners,
-                          "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared")))
-    near = (classes.join(shared, "set_id").where(F.col("shared") >= F.ceil(F.ceil(F.col("n") * 4 / 5) / 5))
-            .select("set_id", "doc_id").checkpoint())
-    sets = (rows.join(broadcast_if_small(near), "doc_id").select("set_id", "text")
-            .mapInArrow(_load_sets, "set_id long, shingles binary, min_hashes array<long>").checkpoint())
+    shared = shared_key_counts(rows.select("text").mapInArrow(_pack_prefixes(buckets), PACKED), buckets)
+    near = (classes.join(shared.withColumnRenamed("owner", "set_id"), "set_id")
+            .where(F.col("shared") >= F.ceil(F.ceil(F.col("n") * 4 / 5) / 5))
+            .select("set_id", "doc_id", (F.col("shared") / F.col("n")).alias("typical")).checkpoint())
+    sets = (rows.join(broadcast_if_small(near), "doc_id").select("set_id", "typical", "text")
+            .mapInArrow(_load_sets, SETS).checkpoint())
 
     links = _pivot_links(sets).checkpoint()
     labels = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("label"))
@@ -191,9 +205,8 @@ def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         return pack(((np.frombuffer(s.as_buffer(), np.uint64), i.as_py(), c.as_py()) for b in batches
                      for i, s, c in zip(b["set_id"], b["shingles"], b["label"])), buckets)
 
-    across = (shared_keys(labelled.select("set_id", "shingles", "label").mapInArrow(pack_sets, PACKED), _count_owners,
-                          "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared")))
-    rest = (labelled.join(across, "set_id")
+    across = shared_key_counts(labelled.select("set_id", "shingles", "label").mapInArrow(pack_sets, PACKED), buckets)
+    rest = (labelled.join(across.withColumnRenamed("owner", "set_id"), "set_id")
             .where(F.col("shared") >= F.ceil(F.length("shingles") / 8 * 4 / 5)).drop("shared"))
     links = links.unionByName(_matrix_links(rest))
     roots = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("root"))

@@ -24,10 +24,11 @@ def bucket_count(pairs: int) -> int:
 
 
 def _pack(columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row per bucket that has keys; the first column holds the keys."""
     bucket = (columns[0] % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
-    packed = [pa.array([x.tobytes() for x in np.split(c[order], starts[1:])], pa.binary()) for c in columns]
+    packed = [pa.array([x.tobytes() for x in np.split(c[order], starts[1:])][:len(found)], pa.binary()) for c in columns]
     return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *packed], names=_NAMES)
 
 
@@ -73,3 +74,24 @@ def shared_keys(packed: DataFrame, judge: Callable[[np.ndarray, np.ndarray], pa.
         return judge(keys[shared], owners[shared])
 
     return packed.groupBy("bucket").applyInArrow(one_bucket, schema)
+
+
+def shared_key_counts(packed: DataFrame, buckets: int) -> DataFrame:
+    """``owner, shared``: how many of an owner's keys occur under two labels or more.
+
+    An owner has keys in many buckets; the partial counts travel packed as well.
+    """
+    parts = max(1, buckets // 8)
+
+    def count(_: np.ndarray, owners: np.ndarray) -> pa.Table:
+        found, counts = np.unique(owners, return_counts=True)
+        return pa.Table.from_batches([_pack([found.view(np.uint64), found, counts], parts)])
+
+    def add(rows: pa.Table) -> pa.Table:
+        owners, counts = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in rows[name]])
+                          for name in ("owners", "labels"))
+        order = np.argsort(owners, kind="stable")
+        found, starts = np.unique(owners[order], return_index=True)
+        return pa.table({"owner": found, "shared": np.add.reduceat(counts[order], starts)})
+
+    return shared_keys(packed, count, PACKED).groupBy("bucket").applyInArrow(add, "owner long, shared long")

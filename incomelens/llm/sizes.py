@@ -1,8 +1,11 @@
-"""Choosing a join by the measured size of one side."""
+"""Keeping what an operator holds in memory and on disk within bounds."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 250_000
@@ -14,3 +17,19 @@ def broadcast_if_small(side: DataFrame, most_rows: int = BROADCAST_ROWS) -> Data
     A larger one is left as it is, and the join shuffles both sides.
     """
     return F.broadcast(side) if side.limit(most_rows + 1).count() <= most_rows else side
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each finished step.
+
+    For operators that store every intermediate result and so never read a
+    step's shuffle files again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
