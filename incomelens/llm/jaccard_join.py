@@ -29,6 +29,7 @@ from .packed import PACKED, bucket_count, pack, shared_key_counts
 from .sizes import broadcast_if_small, short_lived_shuffles
 
 GROUP_ROWS = 128
+GROUP_BYTES = 1 << 20
 MIN_HASHES = 4
 SETS = "set_id long, typical double, shingles binary, min_hashes array<long>"
 
@@ -101,21 +102,41 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each query with its groups: first the bound, then the members."""
+    """Compare the sets of the smaller group with the other: first the bound, then the members."""
     for batch in batches:
-        links = []
-        for row in batch.to_pylist():
-            query = np.frombuffer(row["shingles"], np.uint64)
-            members = [(m["set_id"], np.frombuffer(m["shingles"], np.uint64)) for m in row["members"]]
-            union = np.unique(np.concatenate([s for _, s in members]))
-            if len(np.intersect1d(query, union, assume_unique=True)) >= least_overlap(len(query)):
-                # the members are one component, so one link joins them all
-                link = next((i for i, s in members if similar(query, s)), None)
-                links += [(row["set_id"], link)] if link is not None else []
+        links: list[tuple[int, int]] = []
+        for groups in zip(batch["one"], batch["other"]):
+            links += _group_links(*sorted(map(_members, groups), key=lambda x: len(x[0])))
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)],
                                          names=["a", "b"])
 
 
+def _members(group: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    ids, labels, shingles = group.values.flatten()
+    return ids.to_numpy(), labels.to_numpy(), [np.frombuffer(x.as_buffer(), np.uint64) for x in shingles]
+
+
+def _group_links(asking: tuple, asked: tuple) -> Iterator[tuple[int, int]]:
+    """One link for each two components that have similar sets in the two groups."""
+    ids, labels, sets = asked
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    union, place = np.unique(np.concatenate(sets), return_inverse=True)
+    linked = set()
+    for own_id, own_label, query in zip(*asking):
+        at = np.minimum(np.searchsorted(union, query), len(union) - 1)
+        met = np.zeros(len(union), bool)
+        met[at[union[at] == query]] = True
+        if met.sum() < least_overlap(len(query)):
+            continue
+        both = np.bincount(owner[met[place]], minlength=len(sets))
+        for i in np.flatnonzero((5 * both >= 4 * (len(query) + sizes - both)) & (labels != own_label)):
+            pair = frozenset((own_label, labels[i]))
+            if pair not in linked:
+                linked.add(pair)
+                yield int(own_id), int(ids[i])
+
+
 def _pivot_links(sets: DataFrame) -> DataFrame:
     """Links of each set to the most typical set with the same minimum hash, if similar.
 
@@ -144,30 +165,34 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _matrix_links(sets: DataFrame) -> DataFrame:
     """Links between sets of different components (``label``) by the token-group matrix.
 
-    Groups are parts of one component.  Of two components, only the sets of the
-    smaller one ask.  One link per asking set and group is returned.
+    Sets with the same minimum hash form a group; a large one is parted.  Only
+    groups with a rare shingle in common, and groups of several components
+    themselves, are opened.
     """
-    sizes = sets.groupBy("label").agg(F.count("*").alias("size"))
-    grouped = (sets.join(sizes, "label")
-               .withColumn("part", F.xxhash64("label", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("size") / GROUP_ROWS))))
-               .select("set_id", "label", "size", "part", "shingles").checkpoint())
-    groups = grouped.select("part", "label", "size").distinct().checkpoint()
+    low = F.col("min_hashes")[0]
+    sizes = (sets.groupBy(low.alias("low")).agg(F.count("*").alias("rows"), F.sum(F.length("shingles")).alias("bytes"))
+             .select("low", F.ceil(F.greatest(F.col("rows") / GROUP_ROWS, F.col("bytes") / GROUP_BYTES)).alias("parts")))
+    grouped = (sets.withColumn("low", low).join(sizes, "low")
+               .withColumn("part", F.xxhash64("low", F.pmod(F.xxhash64("set_id"), "parts")))
+               .select("set_id", "label", "part", "shingles").checkpoint())
     listed = (grouped.select("set_id", "part", "shingles").mapInArrow(_tokens, "set_id long, part long, tokens array<long>")
               .select("set_id", "part", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
-    matrix = listed.select("token", "part").distinct().checkpoint()
-    spread = matrix.groupBy("token").agg(F.count("*").alias("groups")).checkpoint()
-    # a similar set misses at most n - least_overlap(n) shingles, so it has one of any n - least_overlap(n) + 1
+    spread = listed.select("token", "part").distinct().groupBy("token").agg(F.count("*").alias("groups")).checkpoint()
+    # two similar sets of n and m shingles share one of their n/5 + 1 and m/5 + 1 rarest, so only these propose groups
     rarest = Window.partitionBy("set_id").orderBy("groups", "token")
-    probes = (listed.join(spread, "token").withColumn("place", F.row_number().over(rarest))
+    matrix = (listed.join(spread, "token").withColumn("place", F.row_number().over(rarest))
               .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1).where("groups > 1")
-              .select("set_id", "token", F.col("part").alias("own")))
-    asking = groups.select(F.col("part").alias("own"), F.struct("size", "label").alias("own_rank"))
-    asked = groups.select("part", F.struct("size", "label").alias("rank"))
-    candidates = (probes.join(matrix, "token").where("own <> part").select("set_id", "own", "part").distinct()
-                  .join(asking, "own").join(asked, "part").where("own_rank < rank").select("set_id", "part"))
-    members = grouped.groupBy("part").agg(F.collect_list(F.struct("set_id", "shingles")).alias("members"))
-    return (candidates.join(grouped.select("set_id", "shingles"), "set_id").join(members, "part")
-            .select("set_id", "shingles", "members").mapInArrow(_open_groups, "a long, b long"))
+              .groupBy("token", "part").agg(F.min("n").alias("least"), F.max("n").alias("most")).checkpoint())
+    one, other = matrix.alias("one"), matrix.alias("other")
+    pairs = (one.join(other, F.expr("one.token = other.token and one.part < other.part"
+                                    " and one.least * 4 <= other.most * 5 and other.least * 4 <= one.most * 5"))
+             .select(F.col("one.part").alias("a"), F.col("other.part").alias("b")).distinct())
+    mixed = grouped.groupBy("part").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first < last")
+    pairs = pairs.unionByName(mixed.select(F.col("part").alias("a"), F.col("part").alias("b")))
+    members = grouped.groupBy("part").agg(F.collect_list(F.struct("set_id", "label", "shingles")).alias("members"))
+    return (pairs.join(members.select(F.col("part").alias("a"), F.col("members").alias("one")), "a")
+            .join(members.select(F.col("part").alias("b"), F.col("members").alias("other")), "b")
+            .select("one", "other").mapInArrow(_open_groups, "a long, b long"))
 
 
 def jaccard_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
