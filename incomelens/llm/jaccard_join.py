@@ -165,15 +165,19 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _matrix_links(sets: DataFrame) -> DataFrame:
     """Links between sets of different components (``label``) by the token-group matrix.
 
-    Sets with the same minimum hash form a group; a large one is parted.  Only
-    groups with a rare shingle in common, and groups of several components
-    themselves, are opened.
+    Each set joins the most typical set with a minimum hash in common; those
+    with the same one form a group, and a large group is parted.  Only groups
+    with a rare shingle in common, and groups of several components themselves,
+    are opened.
     """
-    low = F.col("min_hashes")[0]
-    sizes = (sets.groupBy(low.alias("low")).agg(F.count("*").alias("rows"), F.sum(F.length("shingles")).alias("bytes"))
-             .select("low", F.ceil(F.greatest(F.col("rows") / GROUP_ROWS, F.col("bytes") / GROUP_BYTES)).alias("parts")))
-    grouped = (sets.withColumn("low", low).join(sizes, "low")
-               .withColumn("part", F.xxhash64("low", F.pmod(F.xxhash64("set_id"), "parts")))
+    keyed = sets.select("set_id", F.struct("typical", "set_id").alias("rank"), F.posexplode("min_hashes").alias("i", "low"))
+    pivots = keyed.groupBy("i", "low").agg(F.max("rank").alias("pivot"))
+    homes = keyed.join(pivots, ["i", "low"]).groupBy("set_id").agg(F.max("pivot")["set_id"].alias("home")).checkpoint()
+    housed = sets.join(homes, "set_id")
+    sizes = (housed.groupBy("home").agg(F.count("*").alias("rows"), F.sum(F.length("shingles")).alias("bytes"))
+             .select("home", F.ceil(F.greatest(F.col("rows") / GROUP_ROWS, F.col("bytes") / GROUP_BYTES)).alias("parts")))
+    grouped = (housed.join(sizes, "home")
+               .withColumn("part", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "parts")))
                .select("set_id", "label", "part", "shingles").checkpoint())
     listed = (grouped.select("set_id", "part", "shingles").mapInArrow(_tokens, "set_id long, part long, tokens array<long>")
               .select("set_id", "part", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
