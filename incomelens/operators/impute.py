@@ -1,27 +1,26 @@
 """Donor imputation: nearest-donor search and predictive mean matching.
 
 Nearest donors are found without pairing rows: recipients and donors are
-sorted together by score inside (group, score bucket) partitions; a running
-count numbers the donors, so the donors around a recipient are the ones
-numbered just below and above its running count.  Each recipient looks at
-``k`` donors on each side, keeps the ``k`` closest and takes one of them by
-a seeded hash.  Score buckets come from approximate quantiles of the score,
-so no partition holds more than about ``block_rows`` rows however skewed
-the groups are.  (A recipient next to a bucket edge chooses among the
-donors of its own bucket only.)
-
-Predictive mean matching fills each partly missing column in turn: a linear
-regression on the other columns scores every row, and a missing value takes
-the observed value of a donor with a near score.  Several sweeps refine the
-fill; lineage is cut after every sweep with a reliable checkpoint.
+sorted together by group and score over range partitions, and a running count
+numbers the donors through all partitions.  The donors around a recipient are
+the ones numbered just below and above its own count.  Each recipient looks at
+``k`` donors on each side, keeps the ``k`` closest and takes one of them by a
+seeded hash.
+
+Predictive mean matching scores every partly missing column by a linear
+regression on the other columns; a missing value takes the observed value of a
+donor with a near score.  Several sweeps refine the fill.  A sweep fits all
+regressions in one pass and searches the donors of all columns together, so
+its number of jobs doesn't grow with the columns.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,47 +29,70 @@ from ..functions.columns import is_missing
 DEFAULT_BLOCK_ROWS = 200_000
 
 
-def _hash(cols: list[str], seed: int, salt: str) -> F.Column:
-    return F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in cols])
-
-
 def nearest_donor_values(rows: DataFrame, groups: list[str], id_cols: list[str], score: str,
                          value: str, is_donor: str, k: int = 5, seed: int = 42, salt: str = "",
                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """(id_cols..., donor_value) for every recipient row (``is_donor`` false).
+    """(groups..., id_cols..., donor_value) for every recipient (``is_donor`` false) with a donor.
 
-    Donors are rows with ``is_donor`` true and a known ``value`` in the same
-    groups; the value comes from one of the ``k`` donors with the closest
-    ``score``.  Recipients without donors in their partition get null.
+    Donors are rows of the same groups with ``is_donor`` true; the value comes
+    from one of the ``k`` donors with the closest ``score``.  Recipients whose
+    group has no donor are absent.
     """
-    n = rows.count()
-    buckets = max(1, math.ceil(n / block_rows))
-    base = rows.select(*groups, *id_cols, F.col(score).cast("double").alias("_s"),
-                       F.col(value).alias("_v"), F.col(is_donor).alias("_d"))
-    if buckets > 1:
-        cuts = base.agg(F.percentile_approx("_s", [i / buckets for i in range(1, buckets)], 10_000)
-                        .alias("c")).first()["c"]
-        base = base.withColumn("_b", F.expr(
-            "size(filter(array({}), x -> x < _s))".format(", ".join(repr(float(c)) for c in cuts))))
-    else:
-        base = base.withColumn("_b", F.lit(0))
-    part = groups + ["_b"]
-    w = Window.partitionBy(*part).orderBy("_s", F.col("_d").desc(), *id_cols) \
-              .rowsBetween(Window.unboundedPreceding, 0)
-    seq = base.withColumn("_seq", F.sum(F.col("_d").cast("long")).over(w)).checkpoint(eager=True)
-    donors = seq.where(F.col("_d")).select(*part, F.col("_seq").alias("_cand"),
-                                           F.col("_s").alias("_ds"), F.col("_v").alias("donor_value"))
-    recips = seq.where(~F.col("_d")).select(
-        *part, *id_cols, "_s",
-        F.explode(F.sequence(F.greatest(F.col("_seq") - k + 1, F.lit(1)),
-                             F.col("_seq") + k)).alias("_cand"))
-    cands = recips.join(donors, part + ["_cand"])
-    near = Window.partitionBy(*id_cols).orderBy(F.abs(F.col("_s") - F.col("_ds")), "_cand")
-    ranked = cands.withColumn("_r", F.row_number().over(near)).where(F.col("_r") <= k)
-    ranked = ranked.withColumn("_nk", F.count(F.lit(1)).over(Window.partitionBy(*id_cols)))
-    pick = F.pmod(_hash(id_cols, seed, "pick" + salt), F.col("_nk")) + 1
-    chosen = ranked.where(F.col("_r") == pick).select(*id_cols, "donor_value")
-    return rows.where(~F.col(is_donor)).select(*id_cols).join(chosen, id_cols, "left")
+    keys = list(dict.fromkeys(groups + id_cols))
+    base = rows.select(*keys, F.col(score).cast("double").alias("_s"),
+                       F.col(value).alias("_v"), F.col(is_donor).alias("_d")).checkpoint()
+    blocks = max(1, math.ceil(base.count() / block_rows))
+    order = [*groups, "_s", F.col("_d").desc(), *id_cols]
+    placed = base.repartitionByRange(blocks, *groups, "_s", *id_cols).withColumn("_p", F.spark_partition_id())
+    running = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = placed.withColumn("_seq", F.sum(F.col("_d").cast("long")).over(running)).checkpoint()
+    sizes = dict(placed.groupBy("_p").agg(F.max("_seq")).collect())  # one number for each block
+    before, total = [], 0
+    for p in range(blocks):
+        before.append(F.lit(total).cast("long"))
+        total += sizes.get(p) or 0
+    seq = placed.withColumn("_seq", F.col("_seq") + F.array(*before)[F.col("_p")])
+    donors = seq.where("_d").select(*[F.col(g).alias(f"_donor_{g}") for g in groups], F.col("_seq").alias("_cand"),
+                                    F.col("_s").alias("_ds"), F.col("_v").alias("donor_value"))
+    recipients = seq.where("not _d").select(
+        *keys, "_s", F.explode(F.sequence(F.col("_seq") - k + 1, F.col("_seq") + k)).alias("_cand"))
+    same = [F.col(g) == F.col(f"_donor_{g}") for g in groups]
+    near = recipients.join(donors.withColumnRenamed("_cand", "_number"), [F.col("_cand") == F.col("_number"), *same])
+    closest = Window.partitionBy(*keys).orderBy(F.abs(F.col("_s") - F.col("_ds")), "_cand")
+    ranked = near.withColumn("_r", F.row_number().over(closest)).where(F.col("_r") <= k)
+    ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    pick = F.pmod(F.xxhash64(F.lit(int(seed)), F.lit(salt), *keys), F.col("_n")) + 1
+    return ranked.where(F.col("_r") == pick).select(*keys, "donor_value")
+
+
+def _regressions(rows: DataFrame, targets: list[str], predictors: list[str]) -> np.ndarray:
+    """Coefficients (constant first) of each target on all other columns, from rows that know it.
+
+    Spark sums the products of the columns; only these sums reach the driver.
+    """
+    columns = targets + predictors
+    width = len(columns) + 1
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(targets), width, width))
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch[columns].to_numpy(float)])
+            for i, c in enumerate(targets):
+                known = x[~batch[f"_miss_{c}"].to_numpy(bool)]
+                total[i] += known.T @ known
+        yield pd.DataFrame({"place": np.arange(total.size), "part": total.ravel()})
+
+    wide = rows.select(*[F.col(c).cast("double").alias(c) for c in columns], *[f"_miss_{c}" for c in targets])
+    sums = wide.mapInPandas(products, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toPandas()
+    total = np.zeros(len(targets) * width * width)
+    total[sums["place"]] = sums["part"]
+    out = np.zeros((len(targets), width))
+    for i, gram in enumerate(total.reshape(-1, width, width)):
+        used = np.array([j for j in range(width) if j != i + 1 and gram[j, j] > 0], int)
+        scale = np.sqrt(np.diag(gram))[used]
+        scaled = gram[np.ix_(used, used)] / np.outer(scale, scale) + 1e-9 * np.eye(len(used))
+        out[i, used] = np.linalg.lstsq(scaled, gram[used, i + 1] / scale, rcond=None)[0] / scale
+    return out
 
 
 def impute_pmm(df: DataFrame, id_cols: list[str], columns: list[str], predictors: list[str],
@@ -78,8 +100,7 @@ def impute_pmm(df: DataFrame, id_cols: list[str], columns: list[str], predictors
                block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Fill ``columns`` by predictive mean matching; observed values never change.
 
-    ``predictors`` must be complete.  Columns are filled in order of fewest
-    missing first; the start values are each column's approximate median
+    ``predictors`` must be complete.  The start values are each column's approximate median
     (an observed value).  Every filled value is an observed value of the
     same column.
     """
@@ -88,28 +109,27 @@ def impute_pmm(df: DataFrame, id_cols: list[str], columns: list[str], predictors
     types = {f.name: f.dataType for f in df.schema.fields}
     flags = {c: f"_miss_{c}" for c in columns}
     out = df.withColumns({flags[c]: is_missing(c, types[c]) for c in columns})
-    stats = out.agg(*[F.sum(F.col(flags[c]).cast("long")).alias(f"n_{c}") for c in columns],
-                    *[F.percentile_approx(F.when(~F.col(flags[c]), F.col(c)), 0.5, 10_000)
+    stats = out.agg(*[F.percentile_approx(F.when(~F.col(flags[c]), F.col(c)), 0.5, 10_000)
                       .alias(f"m_{c}") for c in columns]).first()
-    order = sorted(columns, key=lambda c: (stats[f"n_{c}"], columns.index(c)))
+    order = [c for c in columns if stats[f"m_{c}"] is not None]
     out = out.withColumns({c: F.when(F.col(flags[c]), F.lit(stats[f"m_{c}"]).cast(types[c]))
                            .otherwise(F.col(c)) for c in columns}).checkpoint(eager=True)
+    predictors = list(predictors)
     for sweep in range(sweeps):
-        for c in order:
-            feats = [x for x in order if x != c] + list(predictors)
-            if not feats:
-                continue
-            assembled = VectorAssembler(inputCols=feats, outputCol="_x").transform(
-                out.withColumns({f: F.col(f).cast("double") for f in feats}))
-            lr = LinearRegression(featuresCol="_x", labelCol="_y", predictionCol="_score",
-                                  solver="normal", regParam=1e-6)
-            observed = assembled.where(~F.col(flags[c])).withColumn("_y", F.col(c).cast("double"))
-            model = lr.fit(observed)
-            scored = model.transform(assembled).withColumn("_donor", ~F.col(flags[c]))
-            filled = nearest_donor_values(scored.select(*id_cols, "_score", c, "_donor"), [], id_cols,
-                                          "_score", c, "_donor", k, seed, f"{c}:{sweep}", block_rows)
-            out = out.join(filled, id_cols, "left").withColumn(
-                c, F.when(F.col(flags[c]), F.coalesce(F.col("donor_value").cast(types[c]), F.col(c)))
-                    .otherwise(F.col(c))).drop("donor_value")
-        out = out.checkpoint(eager=True)
+        fitted = _regressions(out, order, predictors)
+        parts = []
+        for c, weights in zip(order, fitted.tolist()):
+            score = F.lit(weights[0])
+            for name, weight in zip(order + predictors, weights[1:]):
+                if weight:
+                    score = score + F.col(name).cast("double") * weight
+            parts.append(F.struct(F.lit(c).alias("_column"), score.alias("_score"), F.col(c).cast("double").alias("_value"),
+                                  (~F.col(flags[c])).alias("_donor")))
+        scored = out.select(*id_cols, F.inline(F.array(*parts)))
+        found = nearest_donor_values(scored, ["_column"], id_cols, "_score", "_value", "_donor", k, seed, str(sweep), block_rows)
+        filled = found.groupBy(*id_cols).agg(*[
+            F.max(F.when(F.col("_column") == c, F.col("donor_value"))).alias(f"_fill_{c}") for c in order])
+        out = out.join(filled, id_cols, "left").withColumns({
+            c: F.when(F.col(flags[c]), F.coalesce(F.col(f"_fill_{c}").cast(types[c]), F.col(c))).otherwise(F.col(c))
+            for c in order}).drop(*[f"_fill_{c}" for c in order]).checkpoint()
     return out.drop(*flags.values())

@@ -19,8 +19,8 @@ from ..operators.current import current
 from ..operators.linking import (attach, link_chain as chain, link_household, link_parents,
                                  link_register, merge_keep_left, parent_lookup)
 from ..operators.shape import rename_map
-from ..session import output_dir
-from ..sources.tables import read_back, read_table, write_partitioned
+from ..session import load_dir
+from ..sources.tables import read_back, read_table, write_partitioned, write_table
 from .common import (current_sql, current_survey, lenient_sql, person_weight,
                      persons_with_register, selected_weight)
 from .tables import INCOME_COMPONENTS, rename_rules, row_sum_expr
@@ -57,12 +57,14 @@ PARENT_COLUMNS = ["py010n", "pe040", "pl051", "pl111"]
 def parent_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each register person with income, education, occupation and branch of both parents.
 
-    The counts of persons whose father and mother were found are logged.
+    A second table, ``parents_found``, counts the persons whose father and whose
+    mother has a questionnaire row.
     """
     pr = current_survey(spark, data_dir, PERSON_REGISTER, columns=["rb220", "rb230"])
     pq = current_survey(spark, data_dir, PERSON_QUEST, columns=PARENT_COLUMNS)
-    parents = parent_lookup(pr, pq, PARENT_COLUMNS)
-    out = link_parents(pr.select(*PERSON_REGISTER.key, "rb220", "rb230"), parents, PARENT_COLUMNS)
+    parents = parent_lookup(pr, pq, PARENT_COLUMNS).withColumn("found", F.lit(True))
+    out = link_parents(pr.select(*PERSON_REGISTER.key, "rb220", "rb230"), parents, [*PARENT_COLUMNS, "found"]).checkpoint()
+    write_table(parents_found(out), load_dir(spark, "parent_link") + "/parents_found")
     return out.select(*PERSON_REGISTER.key,
                       *[f"father_{c}" for c in PARENT_COLUMNS],
                       *[f"mother_{c}" for c in PARENT_COLUMNS])
@@ -70,8 +72,8 @@ def parent_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parents_found(linked: DataFrame) -> DataFrame:
     """Counts of persons whose father / mother questionnaire row was found."""
-    return linked.agg(F.count("father_pe040").alias("fathers"),
-                      F.count("mother_pe040").alias("mothers"))
+    return linked.agg(F.count("father_found").alias("fathers"),
+                      F.count("mother_found").alias("mothers"))
 
 
 def left_join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +111,11 @@ def register_questionnaire_merge(spark: SparkSession, data_dir: str) -> DataFram
     """Register persons with their questionnaire row; shared columns come from the register.
 
     The merged table is written partitioned by country and year; the shared
-    names are logged, and the merge is checked to hold one row per person.
+    names are written beside it, and the merge is checked to hold one row per person.
     """
     reg, quest, merged, shared = merged_register(spark, data_dir)
-    log.info("shared columns taken from the register: %s", ", ".join(shared))
-    folder = output_dir(spark, "register_questionnaire_merge")
+    folder = load_dir(spark, "register_questionnaire_merge")
+    write_table(spark.createDataFrame([(c,) for c in shared], "column_name string").coalesce(1), f"{folder}/shared_columns")
     write_partitioned(merged, f"{folder}/table", ["country", "survey_year"])
     back = read_back(spark, f"{folder}/table", merged)
     check = back.agg(F.count(F.lit(1)).alias("n"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.categories import (COMPARISON_LABELS, MODEL_LABELS, OTHER_CATEGORY,
                                    PREDICTOR_CATEGORIES, category_of, label_from)
-from ..session import output_dir
+from ..session import load_dir
 from ..sources.tables import read_table, write_partitioned
 
 
@@ -195,12 +195,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_results_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store importances and predictions keyed by model and run, reload, and summarise per run.
 
-    Tables are partitioned by model and run id with dynamic overwrite, so a
-    run never replaces another run of the same model.
+    Tables are partitioned by model only: runs grow with the data, and a folder
+    for each would give many small files.
     """
-    folder = output_dir(spark, "model_results")
-    write_partitioned(importances(spark, data_dir), f"{folder}/importance", ["model", "run_id"])
-    write_partitioned(predictions(spark, data_dir), f"{folder}/predictions", ["model", "run_id"])
+    folder = load_dir(spark, "model_results")
+    write_partitioned(importances(spark, data_dir), f"{folder}/importance", ["model"])
+    write_partitioned(predictions(spark, data_dir), f"{folder}/predictions", ["model"])
     imp = spark.read.parquet(f"{folder}/importance")
     pred = spark.read.parquet(f"{folder}/predictions")
     a = imp.groupBy("run_id", "model").agg(F.count(F.lit(1)).alias("n_importance"),

@@ -116,8 +116,8 @@ def rename_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register renamed by the 'register' dictionary; absent sources are reported."""
     df = read_table(spark, data_dir, "pers_register")
     out, absent = shape.rename_map(df, rename_rules(spark, data_dir, "register"))
-    if absent:
-        log.info("rename rules without a column: %s", ", ".join(absent))
+    write_table(spark.createDataFrame([(c,) for c in absent], "source_name string").coalesce(1),
+                output_dir(spark, "rename_map") + "/absent_rules")
     return out
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.incomelens.output.dir"
@@ -56,3 +58,8 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not root:
         root = f"{shared_dir(spark)}/incomelens-tables"
     return f"{root.rstrip('/')}/{name}"
+
+
+def load_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one load, so that it never holds rows of an earlier one."""
+    return f"{output_dir(spark, name)}/load-{uuid.uuid4().hex}"

@@ -38,19 +38,13 @@ def read_survey(spark: SparkSession, data_dir: str, survey: SurveyFile,
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write a table partitioned by the given columns.
+    """Write a table, partitioned by the given columns, to a folder that doesn't exist yet.
 
-    Dynamic partition overwrite replaces only the partitions present in
-    ``df``, so loading one country and year never deletes the others, and
-    writing the same data twice gives the same table as writing it once.
     The rebalance hint lets adaptive execution group rows by partition value
     (few files per partition) while splitting a skewed partition value over
     several tasks.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols)
-       .parquet(path))
+    df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -26,3 +26,9 @@ def _checked():
 def test_job_matches_check_query(spark, odd_dir, module, job, sql_name):
     df = getattr(module, job)(spark, odd_dir)
     assert_same(df, getattr(module, sql_name), odd_dir)
+
+
+def test_a_load_holds_no_rows_of_an_earlier_one(spark, sf_dir, odd_dir):
+    linked.register_questionnaire_merge(spark, sf_dir)
+    persons = linked.register_questionnaire_merge(spark, odd_dir)
+    assert persons.count() == current(read_survey(spark, odd_dir, PERSON_REGISTER), PERSON_REGISTER).count()

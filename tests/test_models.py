@@ -73,6 +73,27 @@ def test_nearest_donor_over_score_buckets(spark, people):
     assert set(got["donor_value"]) <= set(rows.where("donor").toPandas()["z"])
 
 
+def test_donors_are_near_for_any_block_size(spark):
+    # recipients above 100 are far from most blocks' donors
+    rows = spark.range(400).select("id", F.col("id").cast("double").alias("x"), F.col("id").alias("z"), (F.col("id") < 100).alias("donor"))
+    for size in (20, 100, 1000):
+        got = nearest_donor_values(rows, [], ["id"], "x", "z", "donor", k=5, block_rows=size).toPandas()
+        assert len(got) == 300 and set(got["donor_value"]) <= {95, 96, 97, 98, 99}
+
+
+def test_pmm_fills_many_columns(spark):
+    rows = spark.range(600).select("id", (F.col("id") % 50).cast("double").alias("x"), *[
+        F.when((F.col("id") + c) % 9 != 0, F.col("id") % 50 * (c + 1)).alias(f"c{c}") for c in range(7)])
+    names = [f"c{c}" for c in range(7)]
+    before = rows.toPandas().sort_values("id")
+    after = impute_pmm(rows, ["id"], names, ["x"]).toPandas().sort_values("id")
+    for c, name in enumerate(names):
+        known = before[name].notna().to_numpy()
+        assert (after[name].to_numpy()[known] == before[name].to_numpy()[known]).all()
+        assert set(after[name]) <= set(before[name].dropna())
+        assert (after[name] - after["x"] * (c + 1)).abs().max() <= 5 * (c + 1)
+
+
 def test_pmm_fills_from_observed_values_only(spark, people):
     holes = people.withColumn("z", F.when(F.col("id") % 7 == 0, None).otherwise(F.col("z")))
     out = impute_pmm(holes, ["id"], ["z"], ["x"], sweeps=2).toPandas().sort_values("id")
