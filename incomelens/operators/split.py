@@ -38,7 +38,7 @@ def with_quartile(df: DataFrame, target: str, groups: list[str] | None = None) -
     """
     cuts = quartile_cuts(df, groups or [], target)
     if groups:
-        joined = df.join(maybe_broadcast(cuts, cuts.count()), groups)
+        joined = df.join(maybe_broadcast(cuts, 3 * cuts.count()), groups)
     else:
         row = cuts.first()
         joined = df.withColumns({c: F.lit(row[c] if row else None).cast("double")

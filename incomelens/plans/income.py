@@ -26,6 +26,7 @@ from ..layout import PERSON_QUEST
 from ..operators.forest import ForestSpec
 from ..operators.impute import impute_pmm as fill_pmm, nearest_donor_values
 from ..operators.quality import profile_rows
+from ..operators.running import running_totals
 from ..session import output_dir
 from ..sources.tables import write_table
 from .common import persons_with_register
@@ -37,9 +38,8 @@ PK = PERSON_QUEST.key
 IMPUTE_CANDIDATES = ["pe040", "pl031", "pl060", "pl200", "pb190", "ph010", "rb080"]
 
 
-def impute_pmm(spark: SparkSession, data_dir: str, country: str = "AT", sweeps: int = 5,
-               seed: int = 42) -> DataFrame:
-    """Fill partly missing predictors of one country's persons by predictive mean matching.
+def _imputed(spark: SparkSession, data_dir: str, country: str, sweeps: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One country's persons before and after their partly missing predictors were filled.
 
     Columns with a missing share strictly between 0 and 0.8 are filled;
     complete columns serve as predictors; targets and weight are left out.
@@ -51,8 +51,43 @@ def impute_pmm(spark: SparkSession, data_dir: str, country: str = "AT", sweeps:
     fracs = dict(profile_rows(df.select(*IMPUTE_CANDIDATES)))
     todo = [c for c in IMPUTE_CANDIDATES if 0 < fracs[c] < 0.8]
     complete = [c for c in IMPUTE_CANDIDATES if fracs[c] == 0]
-    out = fill_pmm(df, PK, todo, complete, sweeps=sweeps, seed=seed)
-    return out.select("pb010", "pb030", *IMPUTE_CANDIDATES, "py010n", "pb040")
+    return df, fill_pmm(df, PK, todo, complete, sweeps=sweeps, seed=seed)
+
+
+def impute_pmm(spark: SparkSession, data_dir: str, country: str = "AT", sweeps: int = 5,
+               seed: int = 42) -> DataFrame:
+    """Fill partly missing predictors of one country's persons by predictive mean matching."""
+    _, filled = _imputed(spark, data_dir, country, sweeps, seed)
+    return filled.select("pb010", "pb030", *IMPUTE_CANDIDATES, "py010n", "pb040")
+
+
+def imputation_check(spark: SparkSession, data_dir: str, country: str = "AT", sweeps: int = 5,
+                     seed: int = 42) -> DataFrame:
+    """Per column, how much imputation filled in and how far filled values differ from observed ones."""
+    return compare_filled(*_imputed(spark, data_dir, country, sweeps, seed), PK, IMPUTE_CANDIDATES)
+
+
+def compare_filled(before: DataFrame, after: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per column: counts and means of observed and filled values, and their distance.
+
+    The distance is the largest gap between the two cumulative shares over all
+    values (0: equal distributions, 1: no overlap); null where nothing was filled.
+    """
+    was = before.select(*keys, F.struct(*columns).alias("was"))
+    now = after.select(*keys, F.struct(*columns).alias("now"))
+    cells = was.join(now, keys).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"was.{c}").cast("double").alias("was"),
+                 F.col(f"now.{c}").cast("double").alias("now")) for c in columns]))).checkpoint()
+    filled = F.when(F.col("was").isNull(), F.col("now"))
+    counts = cells.groupBy("column_name").agg(
+        F.count("*").alias("n"), F.count_if(F.col("was").isNull()).alias("n_missing"), F.count(filled).alias("n_filled"),
+        (F.count(filled) / F.count("*")).alias("filled_share"), F.avg("was").alias("mean_observed"),
+        F.avg(filled).alias("mean_filled"))
+    values = cells.where("now is not null").select("column_name", "now", F.expr("int(was is null)").alias("new"),
+                                                   F.expr("int(was is not null)").alias("old"))
+    apart = F.expr("abs(try_divide(below_new + new, all_new) - try_divide(below_old + old, all_old))")
+    distance = running_totals(values, ["column_name"], "now", ["new", "old"]).groupBy("column_name").agg(F.max(apart).alias("distance"))
+    return counts.join(distance, "column_name", "left")
 
 
 def donor_match(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

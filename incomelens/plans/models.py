@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,9 @@ from ..operators.forest import ForestSpec, fit_forest, metrics, predict, save_mo
 from ..operators.importance import permutation_importance, permute_column as shuffle
 from ..operators.linking import link_household, link_parents, link_register, parent_lookup
 from ..operators.split import assign_folds, stratified_split as split_rows
-from ..session import output_dir
+from ..session import load_dir, output_dir
 from ..sources.tables import read_table, write_table
-from .common import codebooks, current_survey, person_weight
+from .common import codebooks, current_survey, person_weight, persons_with_register
 from .linked import income_targets
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ PK = PERSON_QUEST.key
 # are a subset of the eleven.
 WAGE_SEVEN = {"Educ": "pe040", "Empl": "pl031", "Branch": "pl051", "Hours": "pl060",
               "Experience": "pl200", "Age": None, "Gender": "rb090"}
-WAGE_ELEVEN = {**WAGE_SEVEN, "Maternal": "pb190", "Health": "ph010", "OwnorRent": "hh021",
+WAGE_ELEVEN = {**WAGE_SEVEN, "Marital": "pb190", "Health": "ph010", "OwnorRent": "hh021",
                "Degruba": "db100"}
 
 QUEST_COLS = ["px030", "pb040", "pb060", "pb190", "pb210", "pb220a", "pe040", "pl031", "pl040",
@@ -176,6 +177,44 @@ def wage_forest_seven(spark: SparkSession, data_dir: str, country: str = "AT",
     return _wage_forest(spark, data_dir, "wage_forest_seven", WAGE_SEVEN, 3, country, year)
 
 
+def forest_summary(spark: SparkSession, data_dir: str, country: str = "AT", year: int = 2017) -> DataFrame:
+    """Trees, nodes and depth of the two wage forests, with the settings they were fitted with."""
+    rows = []
+    for name, predictors, mtry in (("seven", WAGE_SEVEN, 3), ("eleven", WAGE_ELEVEN, 4)):
+        frame = _wage_frame(spark, data_dir, predictors, country, year).checkpoint()
+        if n := frame.count():
+            spec = ForestSpec(mtry=mtry)
+            train = split_rows(frame, "Lohn", PK, 0.8, spec.seed).where("is_train")
+            forest = fit_forest(train, list(predictors), "Lohn", "weight", spec).stages[-1]
+            rows.append((name, n, forest.getNumTrees, len(predictors), mtry, spec.min_leaf, forest.totalNumNodes,
+                         max(tree.depth for tree in forest.trees)))
+    return spark.createDataFrame(rows, "model string, n bigint, trees int, predictors int, tried_per_split int, "
+                                       "min_leaf int, total_nodes bigint, max_depth int")
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, country: str = "AT", year: int = 2017) -> DataFrame:
+    """Gross wages of all later years, predicted by one year's wage forest after saving and reloading it.
+
+    Every person at work with known predictors is scored, whether the wage is
+    known or not.  Without any training row the predictions are null.
+    """
+    persons = persons_with_register(
+        spark, data_dir, ["py010g", "pe040", "pl031", "pl051", "pl060", "pl200", "pb040"],
+        ["rb050", "rb080", "rb090", "rb210"], country=country)
+    feats, spec = list(WAGE_SEVEN), ForestSpec(mtry=3)
+    known = persons.where(F.col("rb210") == 1).select(
+        *PK, lenient_double("py010g").alias("actual"), person_weight().alias("weight"),
+        *predictor_columns(WAGE_SEVEN)).dropna("any", subset=feats).checkpoint()
+    later = known.where(F.col("pb010") > year)
+    rows = known.where((F.col("pb010") == year) & (F.col("actual") > 0) & F.col("weight").isNotNull())
+    if rows.isEmpty():
+        return later.select(*PK, "actual", F.lit(None).cast("double").alias("predicted"))
+    train = split_rows(rows, "actual", PK, 0.8, spec.seed).where("is_train")
+    folder = load_dir(spark, "saved_model_scoring") + "/model"
+    save_model(fit_forest(train, feats, "actual", "weight", spec), folder)
+    return predict(PipelineModel.load(folder), later, feats).select(*PK, "actual", F.col("prediction").alias("predicted"))
+
+
 def _fit_predict_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wage_frame(spark, data_dir, WAGE_SEVEN, None, None)
 

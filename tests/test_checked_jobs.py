@@ -10,10 +10,10 @@ import pytest
 from conftest import assert_same
 from incomelens.layout import PERSON_REGISTER
 from incomelens.operators.current import current
-from incomelens.plans import cross_section, labels, linked, reports, streams, tables, totals
+from incomelens.plans import cross_section, estimates, labels, linked, reports, streams, tables, totals
 from incomelens.sources.tables import read_survey
 
-MODULES = [cross_section, tables, linked, totals, labels, reports, streams]
+MODULES = [cross_section, estimates, tables, linked, totals, labels, reports, streams]
 
 
 def _checked():

@@ -11,6 +11,7 @@ from incomelens.operators.forest import ForestSpec, fit_forest, metrics, predict
 from incomelens.operators.importance import permutation_importance, permute_column
 from incomelens.operators.impute import impute_pmm, nearest_donor_values
 from incomelens.operators.split import assign_folds, stratified_split
+from incomelens.plans import income, models
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +135,21 @@ def test_metrics_of_empty_frame(spark):
     empty = spark.createDataFrame(pd.DataFrame({"y": [1.0]})).where("y > 5") \
         .withColumn("prediction", F.col("y"))
     assert metrics(empty, "y") == {"n": 0, "r2": None, "rmse": None, "mae": None}
+
+
+def test_comparison_of_filled_and_observed_values(spark):
+    before = spark.createDataFrame([(1, 1, 5), (2, 2, 5), (3, None, 5), (4, None, 5)], "id int, a int, b int")
+    after = spark.createDataFrame([(1, 1, 5), (2, 2, 5), (3, 2, 5), (4, 2, 5)], "id int, a int, b int")
+    got = {r.column_name: tuple(r)[1:] for r in income.compare_filled(before, after, ["id"], ["a", "b"]).collect()}
+    assert got == {"a": (4, 2, 2, 0.5, 1.5, 2.0, 0.5), "b": (4, 0, 0, 0.0, 5.0, None, None)}
+
+
+def test_saved_forest_scores_later_years(spark, sf_dir):
+    got = models.saved_model_scoring(spark, sf_dir).toPandas()
+    assert len(got) and (got["pb010"] > 2017).all() and (got["pb020"] == "AT").all()
+    assert got["predicted"].notna().all() and (got["predicted"] > 0).all()
+
+
+def test_forest_summary_counts_whole_trees(spark, sf_dir):
+    for row in models.forest_summary(spark, sf_dir).collect():
+        assert row.trees == 500 and (row.total_nodes - row.trees) % 2 == 0 and row.max_depth > 0
