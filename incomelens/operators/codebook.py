@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import code_text
@@ -74,6 +74,21 @@ def ord_of(key: Column, entries: list[Entry], merge_labels: bool = False) -> Col
     return _map(pairs)[key]
 
 
+def infer_levels(df: DataFrame, column: str, out: str = "level") -> DataFrame:
+    """``column, out``: the distinct non-null values, numbered from 1 in code-point order.
+
+    The values are sorted across tasks; only the number of values in each task
+    is summed up in one place, so there may be any number of levels.
+    """
+    values = (df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+              .select(column, F.monotonically_increasing_id().alias("_at")).checkpoint())
+    task, place = F.shiftright("_at", 33), F.col("_at") % (1 << 33)
+    sizes = values.groupBy(task.alias("_task")).agg(F.count("*").alias("_n"))
+    before = sizes.select("_task", (F.sum("_n").over(Window.orderBy("_task")) - F.col("_n")).alias("_before"))
+    return (values.withColumn("_task", task).join(F.broadcast(before), "_task")
+            .select(column, (F.col("_before") + place + 1).cast("int").alias(out)))
+
+
 def label_columns(df: DataFrame, entries: dict[str, list[Entry]], columns: dict[str, str],
                   normalise: bool = False) -> DataFrame:
     """Add labelled columns: ``columns`` maps source column -> output name.

@@ -71,43 +71,44 @@ def _rule(file: str, rule: str, df: DataFrame, bad: F.Column) -> DataFrame:
              .select(F.lit(file).alias("file"), F.lit(rule).alias("rule"), "n_rows", "n_bad")
 
 
-def _raw_rules(df: DataFrame, survey) -> list[DataFrame]:
-    """exact_repeats and redeliveries over the raw rows of a file."""
-    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    repeats = full.agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_c").alias("_rows")) \
-                  .select(F.lit(survey.table).alias("file"), F.lit("exact_repeats").alias("rule"),
-                          F.col("_rows").alias("n_rows"),
-                          (F.col("_rows") - F.col("_distinct")).alias("n_bad"))
-    per_key = full.groupBy(*survey.key).agg(F.count(F.lit(1)).alias("_v"), F.sum("_c").alias("_r"))
-    redeliv = per_key.agg(F.sum("_r").alias("n_rows"),
-                          F.coalesce(F.sum((F.col("_v") > 1).cast("long")), F.lit(0)).alias("n_bad")) \
-                     .select(F.lit(survey.table).alias("file"), F.lit("redeliveries").alias("rule"),
-                             "n_rows", "n_bad")
-    return [repeats, redeliv]
-
-
-def assert_no_conflicting_deliveries(df: DataFrame, survey) -> None:
+def delivered_rows(df: DataFrame, survey) -> DataFrame:
+    """Per key and delivery time: rows ``n``, and whether they differ (``clash``); stored once for all rules."""
+    row = F.xxhash64(*df.columns, F.array(*[F.col(c).isNull() for c in df.columns]))
+    return df.groupBy(*survey.key, survey.delivered).agg(
+        F.count("*").alias("n"), (F.min(row) != F.max(row)).alias("clash")).checkpoint()
+
+
+def assert_no_conflicting_deliveries(rows: DataFrame, survey) -> None:
     """Fail when one key is delivered twice at the same time with different rows."""
-    clash = (df.distinct().groupBy(*survey.key, survey.delivered).agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1).limit(1).collect())
-    if clash:
-        raise RuntimeError(f"{survey.table}: key delivered twice at {clash[0][survey.delivered]} "
+    if clash := rows.where("clash").first():
+        raise RuntimeError(f"{survey.table}: key delivered twice at {clash[survey.delivered]} "
                            "with different rows")
 
 
+def _raw_rules(rows: DataFrame, survey) -> DataFrame:
+    """exact_repeats and redeliveries of a file without conflicting deliveries."""
+    per_key = rows.groupBy(*survey.key).agg(F.count("*").alias("times"), F.sum("n").alias("n"))
+    counts = per_key.agg(F.sum("n").alias("n_rows"), F.coalesce(F.sum(F.col("n") - F.col("times")), F.lit(0)).alias("repeats"),
+                         F.count_if(F.col("times") > 1).alias("again"))
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(survey.table).alias("file"), F.lit(rule).alias("rule"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+                 F.col(bad).alias("n_bad")) for rule, bad in (("exact_repeats", "repeats"), ("redeliveries", "again"))])))
+
+
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count per (file, rule): repeats, re-deliveries, broken links, missing weights.
 
     The report is written; the run fails when a key is delivered twice at
     the same time with different rows.
     """
-    raw = {s.table: read_table(spark, data_dir, s.table) for s in SURVEY_FILES}
-    for s in SURVEY_FILES:
-        assert_no_conflicting_deliveries(raw[s.table], s)
-    cur = {s.table: current(raw[s.table], s) for s in SURVEY_FILES}
     parts: list[DataFrame] = []
     for s in SURVEY_FILES:
-        parts += _raw_rules(raw[s.table], s)
+        rows = delivered_rows(read_table(spark, data_dir, s.table), s)
+        assert_no_conflicting_deliveries(rows, s)
+        parts.append(_raw_rules(rows, s))
+    cur = {s.table: current(read_table(spark, data_dir, s.table).select(*s.key, s.delivered, *cols), s).checkpoint()
+           for s, cols in ((PERSON_QUEST, [PERSON_HOUSEHOLD, "pb040"]), (HOUSEHOLD_REGISTER, ["db090"]),
+                           (PERSON_REGISTER, [FATHER_ID, MOTHER_ID, "rb050"]))}
     pq, pr = cur[PERSON_QUEST.table], cur[PERSON_REGISTER.table]
     hr = cur[HOUSEHOLD_REGISTER.table]
     reg_keys = pr.select(*[F.col(k).alias(q) for k, q in zip(PERSON_REGISTER.key, PERSON_QUEST.key)]) \
