@@ -2,9 +2,10 @@
 
 A wrapper is a union-free regular expression over block elements and text
 slots.  Each page's stream of elements is folded (repeats in a row become a
-repeated group); the different streams of a host are aligned one after
-another, and what only some of them have becomes an optional group.  The
-wrapper's text slots are then judged once for the whole host.
+repeated group); the different streams of a host are aligned with one another,
+and what only some of them have becomes an optional group.  Every page is then
+matched against its host's wrapper.  Slots whose text never changes are
+template text; a page's main text comes from the other slots that it fills.
 """
 
 from __future__ import annotations
@@ -12,15 +13,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .markup import blocks
+from .sizes import broadcast_if_small
 
 WRAPPER_BROADCAST_BYTES = 16 << 20
 MAX_REPEAT = 12
+MERGED_AT_ONCE = 64
 
 #: Elements and class, id or role words of page parts outside the main text.
 SIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu figcaption".split())
@@ -31,6 +36,7 @@ SIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 MAIN_TAGS = frozenset(["article", "main"])
 MAIN_WORDS = frozenset("""article articlebody content entry main maincontent post postbody story""".split())
 _WORD = re.compile(r"[a-z0-9]+")
+SIDE, OTHER, MAIN = range(3)
 
 
 def _is_side(element: str) -> bool:
@@ -44,13 +50,36 @@ def _is_main(element: str) -> bool:
     return tag in MAIN_TAGS or not MAIN_WORDS.isdisjoint(_WORD.findall(names))
 
 
+@lru_cache(maxsize=1 << 14)
+def _slot(path: tuple[str, ...]) -> tuple[str, int]:
+    """A block's name in wrappers, where numbers in class and id words are alike, and its kind."""
+    name = []
+    for element in path:
+        tag, dot, names = element.partition(".")
+        name.append(tag + dot + re.sub(r"[0-9]+", "0", names).translate({40: "[", 41: "]"}))
+    return "/".join(name), _kind(path)
+
+
+def _kind(path: tuple[str, ...]) -> int:
+    if any(map(_is_side, path)):
+        return SIDE
+    return MAIN if any(map(_is_main, path)) else OTHER
+
+
 def fold(stream: list[str]) -> list[str]:
     """Replace groups that repeat in a row by one group marked ``(...)+``."""
+    return _fold(stream)[0]
+
+
+def _fold(stream: list[str]) -> tuple[list[str], list[int]]:
+    """The folded stream, and how many elements of the page each of its groups covers."""
+    sizes = [1] * len(stream)
     changed = True
     while changed:
         changed = False
         for width in range(1, MAX_REPEAT + 1):
             out: list[str] = []
+            covered: list[int] = []
             at = 0
             while at < len(stream):
                 group = stream[at:at + width]
@@ -60,104 +89,160 @@ def fold(stream: list[str]) -> list[str]:
                 plain = group[0].removesuffix(")+").removeprefix("(") if width == 1 else ""
                 if times > 1:
                     out.append(group[0] if width == 1 and group[0].endswith(")+") else f"({' '.join(group)})+")
+                    covered.append(sum(sizes[at:at + times * width]))
                     at += times * width
                     changed = True
                 elif width == 1 and out and out[-1] in (f"({plain})+", plain) and out[-1] != group[0]:
                     out[-1] = f"({plain})+"  # the group itself beside its repeats
+                    covered[-1] += sizes[at]
                     at += 1
                     changed = True
                 else:
                     out.append(stream[at])
+                    covered.append(sizes[at])
                     at += 1
-            stream = out
-    return stream
+            stream, sizes = out, covered
+    return stream, sizes
+
+
+def _bare(group: str) -> str:
+    return group[1:-2] if group.endswith(")?") else group
+
+
+def _once(group: str) -> str:
+    """The group without its marks for repeats and options."""
+    group = _bare(group)
+    return group[1:-2] if group.endswith(")+") else group
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper that also matches the stream: mismatches become optional or repeated groups."""
-    bare = [re.sub(r"^\((.*)\)[?]$", r"\1", x) for x in wrapper]
-    once = [x.removeprefix("(").removesuffix(")+") if x.endswith(")+") else x for x in bare]
-    other = [x.removeprefix("(").removesuffix(")+") if x.endswith(")+") else x for x in stream]
+    """The wrapper that also matches the stream or wrapper: mismatches become optional or repeated groups.
+
+    It holds the groups of both in their order, so ``match`` finds a place for each.
+    """
     out: list[str] = []
-    for kind, a, b, c, d in SequenceMatcher(None, once, other, autojunk=False).get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, [*map(_once, wrapper)], [*map(_once, stream)],
+                                            autojunk=False).get_opcodes():
         if kind == "equal":
-            for mine, own, theirs in zip(wrapper[a:b], bare[a:b], stream[c:d]):
-                merged = theirs if theirs.endswith(")+") else own
-                out.append(f"({merged})?" if mine.endswith(")?") else merged)
+            for mine, theirs in zip(wrapper[a:b], stream[c:d]):
+                merged = _bare(theirs) if _bare(theirs).endswith(")+") else _bare(mine)
+                out.append(f"({merged})?" if mine.endswith(")?") or theirs.endswith(")?") else merged)
         else:
             out += [x if x.endswith(")?") else f"({x})?" for x in wrapper[a:b] + stream[c:d]]
     return out
 
 
-def _page_slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each page and text slot: characters and a hash of the slot's text; the folded stream once."""
+@lru_cache(maxsize=256)
+def _groups(wrapper: str) -> list[str]:
+    return [*map(_once, wrapper.split("\n"))]
+
+
+def match(wrapper: str, stream: list[str]) -> list[int]:
+    """The wrapper's group that each group of a folded stream fills, the first possible one."""
+    groups, found, at = _groups(wrapper), [], -1
+    for group in stream:
+        at = groups.index(_once(group), at + 1)
+        found.append(at)
+    return found
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _read(html: str | None) -> tuple[list[str], list[tuple[int, str, int, str]]]:
+    """A page's folded stream, and its blocks: ``(group, slot name, kind, text)``."""
+    found = [(*_slot(path), text) for path, text in blocks(html)]
+    stream, sizes = _fold([name for name, _, _ in found])
+    groups = [i for i, n in enumerate(sizes) for _ in range(n)]
+    return stream, [(i, *block) for i, block in zip(groups, found)]
+
+
+def _page_streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each page with text: its folded stream, and a hash of the text in each slot that may be template."""
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
-            slots: dict[str, list] = {}
-            stream = []
-            for path, text in blocks(html):
-                key = "/".join(path)
-                stream.append(key)
-                slots.setdefault(key, []).append(text)
-            shape = "\n".join(fold(stream))
-            for key, texts in slots.items():
-                rows.append((host, shape, key, sum(map(len, texts)),
-                             int.from_bytes(_digest("\n".join(texts)), "big", signed=True)))
-                shape = None
-        yield pd.DataFrame(rows, columns=["host", "stream", "slot", "chars", "content"])
-
-
-def _digest(text: str) -> bytes:
-    from hashlib import blake2b
-    return blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
+            stream, found = _read(html)
+            if not found:
+                continue
+            slots: dict[tuple[int, str], list[str]] = {}
+            for group, name, kind, text in found:
+                if kind == OTHER:
+                    slots.setdefault((group, name), []).append(text)
+            rows.append((host, "\n".join(stream),
+                         [{"at": at, "name": name, "content": _digest("\n".join(x))} for (at, name), x in slots.items()]))
+        yield pd.DataFrame(rows, columns=["host", "stream", "slots"])
 
 
 def _merge(key: tuple, streams: pd.DataFrame) -> pd.DataFrame:
     wrapper: list[str] | None = None
-    for stream in streams.sort_values(["pages", "stream"], ascending=[False, True])["stream"]:
+    for stream in sorted(streams["stream"], key=lambda x: (-len(x), x)):
         parts = stream.split("\n")
         wrapper = parts if wrapper is None else align(wrapper, parts)
-    return pd.DataFrame({"host": [key[0]], "wrapper": ["\n".join(wrapper or [])]})
+    return pd.DataFrame({"host": [key[0]], "stream": ["\n".join(wrapper or [])]})
+
+
+def _merge_all(shapes: DataFrame) -> DataFrame:
+    """One wrapper for each host: blocks of its streams are merged first, then the blocks' wrappers."""
+    while True:
+        counts = shapes.groupBy("host").agg(F.ceil(F.count("*") / MERGED_AT_ONCE).alias("parts")).checkpoint()
+        most = counts.agg(F.max("parts")).first()[0] or 1
+        part = F.pmod(F.xxhash64("stream"), F.col("parts"))
+        shapes = (shapes.join(broadcast_if_small(counts), "host").withColumn("part", part)
+                  .groupBy("host", "part").applyInPandas(_merge, "host string, stream string").checkpoint())
+        if most == 1:
+            return shapes.select("host", F.col("stream").alias("wrapper"))
+
+
+def _fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Name the slots of pages by their group in the wrapper."""
+    for batch in batches:
+        rows = []
+        for host, stream, wrapper, slots in zip(*(batch[c] for c in ("host", "stream", "wrapper", "slots"))):
+            places = match(wrapper, stream.split("\n"))
+            rows += [(host, f"{places[x['at']]} {x['name']}", x["content"]) for x in slots]
+        yield pd.DataFrame(rows, columns=["host", "slot", "content"])
+
+
+def _with_wrapper(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    size = wrappers.agg(F.sum(F.length("wrapper") + F.length("host"))).first()[0] or 0
+    return rows.join(F.broadcast(wrappers) if size <= WRAPPER_BROADCAST_BYTES else wrappers, "host", "left")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Wrapper and main-text slots of every host: ``host, wrapper, main_slots``.
-
-    ``pages`` has ``host`` and ``html``.  Streams are counted before they meet
-    in one task, so a host with most of the pages sends each of its shapes
-    once.  A slot belongs to the main text unless one of its elements is a
-    side part (menu, footer, advert, ...).  If any such slot of the host stands
-    in an article or content element, only those count; otherwise slots whose
-    text is the same on all of three or more pages are template text.
+    """Wrapper and template slots of every host with text: ``host, wrapper, template``.
+
+    ``pages`` has ``host`` and ``html``.  Equal streams of a host are merged
+    once.  A slot is a block's name within a group of the wrapper; it holds
+    template text if that is the same on all of three or more pages.
     """
-    slots = pages.select("host", "html").mapInPandas(
-        _page_slots, "host string, stream string, slot string, chars long, content long").checkpoint()
-    shapes = (slots.where("stream is not null").groupBy("host", "stream").agg(F.count("*").alias("pages")))
-    wrappers = shapes.groupBy("host").applyInPandas(_merge, "host string, wrapper string")
-    judged = (slots.groupBy("host", "slot")
-              .agg(F.count("*").alias("pages"), (F.min("content") == F.max("content")).alias("same"))
-              .groupBy("host").agg(F.collect_list(F.struct("slot", "pages", "same")).alias("slots")))
-
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            chosen = []
-            for found in batch["slots"]:
-                free = [(x["slot"], x["pages"], x["same"]) for x in found
-                        if not any(map(_is_side, x["slot"].split("/")))]
-                main = [x[0] for x in free if any(map(_is_main, x[0].split("/")))]
-                chosen.append(sorted(main or [x[0] for x in free if x[1] < 3 or not x[2]]))
-            yield pd.DataFrame({"host": batch["host"], "main_slots": chosen})
-
-    return wrappers.join(judged.mapInPandas(choose, "host string, main_slots array<string>"), "host")
+    read = pages.select("host", "html").mapInPandas(
+        _page_streams, "host string, stream string, "
+                       "slots array<struct<at: int, name: string, content: long>>").checkpoint()
+    wrappers = _merge_all(read.select("host", "stream").distinct())
+    filled = (_with_wrapper(read.where(F.size("slots") > 0), wrappers)
+              .mapInPandas(_fill, "host string, slot string, content long"))
+    template = (filled.groupBy("host", "slot")
+                .agg(F.count("*").alias("pages"), (F.min("content") == F.max("content")).alias("same"))
+                .where("same and pages >= 3").groupBy("host").agg(F.collect_set("slot").alias("template")))
+    return wrappers.join(template, "host", "left")
+
+
+def main_text(html: str | None, wrapper: str, template: set[str]) -> str:
+    """The page's text in main elements; if it has none, all that is neither side part nor template."""
+    stream, found = _read(html)
+    main = [text for _, _, kind, text in found if kind == MAIN]
+    if not main and found:
+        places = match(wrapper, stream)
+        main = [text for at, name, kind, text in found if kind == OTHER and f"{places[at]} {name}" not in template]
+    return "\n".join(main)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = []
-        for html, slots in zip(batch["html"], batch["main_slots"]):
-            wanted = set(slots) if slots is not None else set()
-            texts.append("\n".join(text for path, text in blocks(html) if "/".join(path) in wanted))
+        texts = [main_text(html, wrapper, set() if template is None else set(template))
+                 for html, wrapper, template in zip(batch["html"], batch["wrapper"], batch["template"])]
         out = batch[["page_id", "url"]].copy()
         out["text"] = texts
         out["n_chars"] = [len(x) for x in texts]
@@ -175,10 +260,7 @@ def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "ur
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url)), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
                         F.col(html).alias("html"), host.alias("host"))
-    wrappers = infer_wrappers(rows).select("host", "main_slots").checkpoint()
-    size = wrappers.agg(F.sum(F.length(F.concat_ws("", "main_slots")) + F.length("host"))).first()[0] or 0
-    if size <= WRAPPER_BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
+    wrappers = infer_wrappers(rows).checkpoint()
     kind = dict(rows.dtypes)["page_id"]
-    return (rows.join(wrappers, "host", "left").select("page_id", "url", "html", "main_slots")
+    return (_with_wrapper(rows, wrappers).select("page_id", "url", "html", "wrapper", "template")
             .mapInPandas(_extract, f"page_id {kind}, url string, text string, n_chars long"))

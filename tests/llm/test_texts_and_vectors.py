@@ -14,7 +14,7 @@ from incomelens.llm.hashing import word_hashes
 from incomelens.llm.neighbours import nearest_neighbours
 from incomelens.llm.personal_data import find_personal_data
 from incomelens.llm.warc import derive_records, digest, read_archive, write_archive
-from incomelens.llm.wrappers import align, extract_main_text, fold
+from incomelens.llm.wrappers import align, extract_main_text, fold, match
 
 
 def test_neighbours_against_brute_force(spark):
@@ -149,6 +149,34 @@ def test_wrappers_get_repeats_and_options():
     assert align(["h", "(x)?", "f"], ["h", "f"]) == ["h", "(x)?", "f"]
 
 
+def test_wrappers_place_every_page_they_were_merged_from():
+    rng = random.Random(1)
+    pages = [fold(rng.choices("abcde", k=rng.randint(1, 12))) for _ in range(60)]
+    halves = []
+    for part in (pages[:30], pages[30:]):
+        wrapper = part[0]
+        for page in part[1:]:
+            wrapper = align(wrapper, page)
+        halves.append(wrapper)
+    wrapper = "\n".join(align(*halves))
+    for page in pages:
+        places = match(wrapper, page)
+        assert len(places) == len(page) and places == sorted(set(places))
+
+
+def test_template_text_is_told_by_its_place_in_the_wrapper(spark):
+    # both paragraphs have the same path; only the wrapper tells the first from the one after the table
+    html = "<div><p>All rights reserved</p><table><tr><td>Cell {0}</td></tr></table><p>Own text {0}</p></div>"
+    pages = [(n, "http://a.example", html.format(n)) for n in range(4)]
+    # more shapes than are merged at once
+    pages += [(100 + n, "http://b.example", "<p>Same</p>" + "".join(f"<{t}>x{n}</{t}>" for t in f"{n:b}".replace(
+        "0", "u").replace("1", "v").translate({117: "h1 ", 118: "h2 "}).split())) for n in range(1, 150)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(df).collect()}
+    assert [got[n] for n in range(4)] == [f"Cell {n}\nOwn text {n}" for n in range(4)]
+    assert all(set(got[100 + n].split("\n")) == {f"x{n}"} for n in range(1, 150))
+
+
 def test_archive_records_link_to_their_response_and_survive_a_round_trip(spark, tmp_path):
     body = "<title>Tïtle</title><p>One</p><p>two &amp; three</p><a href='/x'>link</a>".encode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: s\r\n\r\n" + body
