@@ -36,13 +36,11 @@ SIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
 MAIN_TAGS = frozenset(["article", "main"])
 MAIN_WORDS = frozenset("""article articlebody content entry main maincontent post postbody story""".split())
 _WORD = re.compile(r"[a-z0-9]+")
-SIDE, OTHER, MAIN = range(3)
+SIDE, OTHER, ENCLOSED, MAIN = range(4)
 
 
 def _is_side(element: str) -> bool:
-    tag, _, names = element.partition(".")
-    words = _WORD.findall(names)
-    return tag in SIDE_TAGS or not SIDE_WORDS.isdisjoint(words)
+    return not SIDE_WORDS.isdisjoint(_WORD.findall(element.partition(".")[2]))
 
 
 def _is_main(element: str) -> bool:
@@ -61,9 +59,20 @@ def _slot(path: tuple[str, ...]) -> tuple[str, int]:
 
 
 def _kind(path: tuple[str, ...]) -> int:
-    if any(map(_is_side, path)):
+    """Side part, main text, main text within an element with a side word, or none of these.
+
+    Class words of ``html`` and ``body`` describe the page, not a part of it.
+    A word such as ``has-sidebar`` on an element around the main text may do so too.
+    """
+    if any(x.partition(".")[0] in SIDE_TAGS for x in path):
         return SIDE
-    return MAIN if any(map(_is_main, path)) else OTHER
+    parts = [x for x in path if x.partition(".")[0] not in ("html", "body")]
+    main = next((i for i, x in enumerate(parts) if _is_main(x) and not _is_side(x)), None)
+    if any(map(_is_side, parts[main or 0:])):
+        return SIDE
+    if main is None:
+        return OTHER
+    return ENCLOSED if any(map(_is_side, parts[:main])) else MAIN
 
 
 def fold(stream: list[str]) -> list[str]:
@@ -159,7 +168,7 @@ def _read(html: str | None) -> tuple[list[str], list[tuple[int, str, int, str]]]
 
 
 def _page_streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each page with text: its folded stream, and a hash of the text in each slot that may be template."""
+    """For each page with text: its folded stream, and hashes of its text and of each slot that may be template."""
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
@@ -170,9 +179,10 @@ def _page_streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for group, name, kind, text in found:
                 if kind == OTHER:
                     slots.setdefault((group, name), []).append(text)
-            rows.append((host, "\n".join(stream),
+            own = _digest("\n".join(text for _, _, kind, text in found if kind != SIDE))
+            rows.append((host, "\n".join(stream), own,
                          [{"at": at, "name": name, "content": _digest("\n".join(x))} for (at, name), x in slots.items()]))
-        yield pd.DataFrame(rows, columns=["host", "stream", "slots"])
+        yield pd.DataFrame(rows, columns=["host", "stream", "page", "slots"])
 
 
 def _merge(key: tuple, streams: pd.DataFrame) -> pd.DataFrame:
@@ -199,10 +209,10 @@ def _fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Name the slots of pages by their group in the wrapper."""
     for batch in batches:
         rows = []
-        for host, stream, wrapper, slots in zip(*(batch[c] for c in ("host", "stream", "wrapper", "slots"))):
+        for host, stream, wrapper, page, slots in zip(*(batch[c] for c in ("host", "stream", "wrapper", "page", "slots"))):
             places = match(wrapper, stream.split("\n"))
-            rows += [(host, f"{places[x['at']]} {x['name']}", x["content"]) for x in slots]
-        yield pd.DataFrame(rows, columns=["host", "slot", "content"])
+            rows += [(host, page, f"{places[x['at']]} {x['name']}", x["content"]) for x in slots]
+        yield pd.DataFrame(rows, columns=["host", "page", "slot", "content"])
 
 
 def _with_wrapper(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -215,27 +225,35 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``host`` and ``html``.  Equal streams of a host are merged
     once.  A slot is a block's name within a group of the wrapper; it holds
-    template text if that is the same on all of three or more pages.
+    template text if that is the same on all of three or more pages.  Pages
+    with the same text apart from side parts count as one.
     """
     read = pages.select("host", "html").mapInPandas(
-        _page_streams, "host string, stream string, "
+        _page_streams, "host string, stream string, page long, "
                        "slots array<struct<at: int, name: string, content: long>>").checkpoint()
     wrappers = _merge_all(read.select("host", "stream").distinct())
     filled = (_with_wrapper(read.where(F.size("slots") > 0), wrappers)
-              .mapInPandas(_fill, "host string, slot string, content long"))
-    template = (filled.groupBy("host", "slot")
-                .agg(F.count("*").alias("pages"), (F.min("content") == F.max("content")).alias("same"))
+              .mapInPandas(_fill, "host string, page long, slot string, content long"))
+    template = (filled.groupBy("host", "slot", "page").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+                .groupBy("host", "slot")
+                .agg(F.count("*").alias("pages"), (F.min("low") == F.max("high")).alias("same"))
                 .where("same and pages >= 3").groupBy("host").agg(F.collect_set("slot").alias("template")))
     return wrappers.join(template, "host", "left")
 
 
 def main_text(html: str | None, wrapper: str, template: set[str]) -> str:
-    """The page's text in main elements; if it has none, all that is neither side part nor template."""
+    """The page's text in main elements; if it has none, all that is neither side part nor template.
+
+    A page that has nothing but template text keeps it.
+    """
     stream, found = _read(html)
     main = [text for _, _, kind, text in found if kind == MAIN]
     if not main and found:
         places = match(wrapper, stream)
-        main = [text for at, name, kind, text in found if kind == OTHER and f"{places[at]} {name}" not in template]
+        main = [text for at, name, kind, text in found
+                if kind == ENCLOSED or kind == OTHER and f"{places[at]} {name}" not in template]
+    if not main:
+        main = [text for _, _, kind, text in found if kind == OTHER]
     return "\n".join(main)
 
 

@@ -177,6 +177,24 @@ def test_template_text_is_told_by_its_place_in_the_wrapper(spark):
     assert all(set(got[100 + n].split("\n")) == {f"x{n}"} for n in range(1, 150))
 
 
+def test_no_page_loses_its_text_to_other_pages_or_to_class_words(spark):
+    article = "<nav>menu</nav><article><p>Article {}</p></article>"
+    side = "<div class='comments'><p>reply</p></div>"
+    pages = {
+        1: ("http://a.example", article.format(1)), 2: ("http://a.example", "<div><p>No article here</p></div>" + side),
+        3: (None, article.format(3)), 4: (None, "<p>No address</p>"),
+        **{n: ("http://copies.example", "<h1>Title</h1><p>Copied text</p>") for n in range(10, 14)},
+        20: ("http://b.example", "<html class='no-comments'><body class='has-sidebar'><p>Plain</p></body></html>"),
+        21: ("http://c.example", "<body class='has-sidebar'>" + article.format(21) + side),
+        22: ("http://d.example", "<div class='content has-sidebar'>" + article.format(22) + side + "</div>"),
+        23: ("http://e.example", "<div class='layout sidebar'><div class='content'><p>Inner</p></div></div>")}
+    df = spark.createDataFrame([(n, *x) for n, x in pages.items()], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(df).collect()}
+    assert got == {1: "Article 1", 2: "No article here", 3: "Article 3", 4: "No address",
+                   **{n: "Title\nCopied text" for n in range(10, 14)},
+                   20: "Plain", 21: "Article 21", 22: "Article 22", 23: "Inner"}
+
+
 def test_archive_records_link_to_their_response_and_survive_a_round_trip(spark, tmp_path):
     body = "<title>Tïtle</title><p>One</p><p>two &amp; three</p><a href='/x'>link</a>".encode()
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: s\r\n\r\n" + body
