@@ -59,7 +59,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     they occur.  ``first_word`` is the best window's first word (from 0).
     Only windows that hold a 5-gram of the benchmark can be similar at all, so
     the others are never fingerprinted.  Items of fewer than five words, null
-    texts and rows without an id take no part; repeated items count once.
+    texts and rows without an id take no part; repeated items and repeated
+    documents count once, and different texts under one id are read apart.
     """
     with short_lived_shuffles(docs.sparkSession):
         return _find(docs, benchmark, doc_id, text, item_id, item_text)
@@ -71,19 +72,19 @@ def _find(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id
     items = items.checkpoint()
     item_shingles = items.groupBy("item_id", "n_words", "shingle").agg(F.count("*").alias("n"))
 
-    doc_words = docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words"))
+    doc_words = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_id"), _words(F.col(text)).alias("words"))
     places = items.select("shingle", "at", "n_words").distinct().checkpoint()
-    windows = (doc_words.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("place", "shingle"))
+    windows = (doc_words.select("doc_id", "text_id", F.posexplode(_shingles(F.col("words"))).alias("place", "shingle"))
                .join(broadcast_if_small(places), "shingle")
-               .select("doc_id", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("first_word"), "n_words")
-               .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("windows"))
+               .select("doc_id", "text_id", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("first_word"), "n_words")
+               .distinct().groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("windows"))
                .checkpoint())
-    cut = (doc_words.join(broadcast_if_small(windows), "doc_id")
-           .select("doc_id", "words", F.explode("windows").alias("window"))
-           .select("doc_id", "window.*", F.slice("words", F.col("window.first_word") + 1, F.col("window.n_words")).alias("words"))
-           .select("doc_id", "first_word", "n_words", F.explode(_shingles(F.col("words"))).alias("shingle"))
-           .groupBy("doc_id", "first_word", "n_words", "shingle").agg(F.count("*").alias("n")).checkpoint())
-    window = ["doc_id", "first_word", "n_words"]
+    cut = (doc_words.join(broadcast_if_small(windows), ["doc_id", "text_id"]).dropDuplicates(["doc_id", "text_id"])
+           .select("doc_id", "text_id", "words", F.explode("windows").alias("window"))
+           .select("doc_id", "text_id", "window.*", F.slice("words", F.col("window.first_word") + 1, F.col("window.n_words")).alias("words"))
+           .select("doc_id", "text_id", "first_word", "n_words", F.explode(_shingles(F.col("words"))).alias("shingle"))
+           .groupBy("doc_id", "text_id", "first_word", "n_words", "shingle").agg(F.count("*").alias("n")).checkpoint())
+    window = ["doc_id", "text_id", "first_word", "n_words"]
 
     marked = _fingerprints(cut, window).select("*", _blocks("fingerprint"))
     known = (_fingerprints(item_shingles, ["item_id", "n_words"])
