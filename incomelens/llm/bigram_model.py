@@ -166,6 +166,14 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return found, np.add.reduceat(values[order], starts) if len(found) else values
 
 
+def _pair_rows(model: BigramModel, values: np.ndarray) -> pa.RecordBatch:
+    """The distinct word pairs of some texts with their counts, packed by shard."""
+    numbers = model.number(np.append(END, values))
+    before, own = numbers[:-1], numbers[1:]
+    keys, at, times = np.unique(pair_key(before, own), return_index=True, return_counts=True)
+    return _rows(model.pair_shard(before[at], own[at]), keys, times.astype(np.uint32))
+
+
 def fit_bigram_model(texts: DataFrame, text: str = "text") -> BigramModel:
     """Count the texts' words and word pairs and store the model in the shared folder.
 
@@ -220,19 +228,15 @@ def fit_bigram_model(texts: DataFrame, text: str = "text") -> BigramModel:
             kept.append(values)
             n += len(values)
             if n > 1 << 20:
-                yield split(np.concatenate(kept))
+                yield _pair_rows(model, np.concatenate(kept))
                 kept, n = [], 0
         if kept:
-            yield split(np.concatenate(kept))
-
-    def split(values):
-        numbers = model.number(np.append(END, values))
-        return _rows(model.pair_shard(numbers[:-1], numbers[1:]), pair_key(numbers[:-1], numbers[1:]))
+            yield _pair_rows(model, np.concatenate(kept))
 
     def store_pairs(rows):
         """Store a shard's pairs; hand on what each word's pairs add to its statistics."""
         shard = rows["shard"][0].as_py()
-        keys, times = np.unique(_joined(rows, "a", np.uint64), return_counts=True)
+        keys, times = _sums(_joined(rows, "a", np.uint64), _joined(rows, "b", np.uint32).astype(np.int64))
         _save(folder, f"once-{shard}", keys[times == 1])
         _save(folder, f"often-{shard}", keys[times > 1])
         _save(folder, f"times-{shard}", times[times > 1].astype(np.uint32))

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from incomelens.llm.bigram_model import END, fit_bigram_model, score_texts, token_scores
+from incomelens.llm.bigram_model import END, _pair_rows, fit_bigram_model, score_texts, token_scores
 from incomelens.llm.hashing import word_hashes
 from incomelens.llm.neighbours import nearest_neighbours
 from incomelens.llm.personal_data import find_personal_data
@@ -88,6 +88,13 @@ def test_bigram_scores_match_the_formula(spark):
     assert np.isfinite(token_scores(nothing, np.append(word_hashes("a b"), END))[0]).all()
 
 
+def test_a_frequent_pair_travels_once_with_its_count(spark):
+    model = fit_bigram_model(spark.createDataFrame([("a a a",)], "text string"))
+    packed = _pair_rows(model, word_hashes("a " * 1000)).to_pydict()
+    assert sum(map(len, packed["a"])) == 2 * 8
+    assert sorted(n for x in packed["b"] for n in np.frombuffer(x, np.uint32).tolist()) == [1, 999]
+
+
 def plain_spans(text):
     """The strict patterns by one plain search each."""
     out = []
