@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .bigram_model import fit_bigram_model, score_texts
 from .decontamination import find_contamination
+from .hard_negatives import mine_hard_negatives
 from .jaccard_join import jaccard_components
 from .language import predict_language, train_language_model
 from .line_dedup import drop_repeated_lines
 from .mixing import mix_sources
 from .neighbours import nearest_neighbours
 from .personal_data import find_personal_data
+from .quality import score_quality, train_quality_model
+from .whitening import whiten
 from .wrappers import extract_main_text
 
 
@@ -73,3 +76,28 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def hard_negatives_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every vector whose id is divisible by 50.
+
+    Every seventh id counts under the next label, so that labels don't simply
+    follow the vectors.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(_part(4) != 2)
+    model = train_quality_model(docs.join(labels.dropDuplicates(), "doc_id"))
+    return score_quality(docs, model).select(
+        "doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
