@@ -15,7 +15,7 @@ from .line_dedup import drop_repeated_lines
 from .mixing import mix_sources
 from .neighbours import nearest_neighbours
 from .personal_data import find_personal_data
-from .quality import score_quality, train_quality_model
+from .quality import describe_texts, score_quality, train_quality_model
 from .whitening import whiten
 from .wrappers import extract_main_text
 
@@ -96,8 +96,8 @@ def hard_negatives_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labels of three quarters of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    texts = describe_texts(read_table(spark, data_dir, "documents"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(_part(4) != 2)
-    model = train_quality_model(docs.join(labels.dropDuplicates(), "doc_id"))
-    return score_quality(docs, model).select(
+    model = train_quality_model(texts.join(labels.dropDuplicates(), "doc_id"))
+    return score_quality(texts, model).select(
         "doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

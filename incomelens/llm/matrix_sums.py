@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-MERGING_TASKS = 32
+MERGING_TASKS = 16
 
 
 def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int,

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
@@ -97,26 +96,33 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, STATISTICS)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = np.array([text_statistics(x) for x in batch["text"].to_pylist()]).reshape(-1, STATISTICS)
-        fold = pd.util.hash_array(found[:, :12].round(9).sum(1)) % CALIBRATION_PART
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.list_(pa.float64())), batch["good"], pa.array(fold == 0)],
-            names=["statistics", "good", "calibrates"])
+def describe_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, statistics`` for every row, from its whole text, stored.
+
+    Learning and scoring both work on these few numbers, so each text is read
+    once and never shuffled.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [text_statistics(x) for x in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(pa.float64()))],
+                                             names=["doc_id", "statistics"])
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return rows.mapInArrow(describe, f"doc_id {rows.dtypes[0][1]}, statistics array<double>").checkpoint()
 
 
-def train_quality_model(docs: DataFrame, text: str = "text", good: str = "quality", seed: int = 3) -> QualityModel:
-    """Fit on every row with a label of 0 or 1; rows with another or no label don't count.
+def train_quality_model(described: DataFrame, good: str = "quality", seed: int = 3) -> QualityModel:
+    """Fit on every described text with a label of 0 or 1; rows with another or no label don't count.
 
-    A quarter of the rows, told by their content, calibrates the scores.  Only
-    sums over the rows and at most ``CALIBRATION_STEPS`` curve points reach the
-    driver.  With one label only, or none, every text gets that label's score
-    or 0.5.
+    A quarter of the rows, told by their statistics, calibrates the scores.
+    Only sums over the rows and at most ``CALIBRATION_STEPS`` curve points reach
+    the driver.  With one label only, or none, every text gets that label's
+    score or 0.5.
     """
-    rows = (docs.select(F.col(text).alias("text"), F.col(good).cast("double").alias("good"))
-            .where(F.col("good").isin(0.0, 1.0))
-            .mapInArrow(_describe, "statistics array<double>, good double, calibrates boolean").checkpoint())
+    calibrates = F.pmod(F.xxhash64("statistics"), F.lit(CALIBRATION_PART)) == 0
+    rows = (described.select("statistics", F.col(good).cast("double").alias("good"), calibrates.alias("calibrates"))
+            .where(F.col("good").isin(0.0, 1.0)).checkpoint())
     size = STATISTICS
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
@@ -161,16 +167,16 @@ def train_quality_model(docs: DataFrame, text: str = "text", good: str = "qualit
                                           "shares": curve.predictions.toArray()}))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, score`` for every row, from its whole text; higher means better.
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id, score`` for every described text; higher means better.
 
     Null, empty and blank texts are scored like any other, by statistics that
     are all zero.  Repeated rows get equal scores.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([text_statistics(x) for x in batch["text"].to_pylist()]).reshape(-1, STATISTICS)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.scores(found))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.scores(_matrix(batch["statistics"])))],
+                                             names=["doc_id", "score"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = described.select("doc_id", "statistics")
     return rows.mapInArrow(score, f"doc_id {rows.dtypes[0][1]}, score double")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from incomelens.llm.hard_negatives import mine_hard_negatives
-from incomelens.llm.quality import score_quality, text_statistics, train_quality_model
+from incomelens.llm.quality import describe_texts, score_quality, text_statistics, train_quality_model
 from incomelens.llm.whitening import refine_eigenvectors, whiten
 
 ODD = [(9000, None), (9002, [math.nan] + [1.0] * 11), (9003, [None] + [1.0] * 11), (9004, [math.inf] + [1.0] * 11),
@@ -97,8 +97,9 @@ def test_quality_of_unseen_texts(spark):
     odd = [(2000, None, 1, 0.5), (2001, "", None, 0.5), (2002, " \n\t", 0, 0.5), (2003, "wort " * 200_000, None, 0.5),
            (2004, "x", 7, 0.5), rows[1]]
     df = spark.createDataFrame(rows + odd, "doc_id long, text string, quality int, score double")
-    model = train_quality_model(df.where("doc_id % 2 = 0"))
-    got = score_quality(df, model).collect()
+    texts = describe_texts(df)
+    model = train_quality_model(texts.join(df.select("doc_id", "quality").distinct(), "doc_id").where("doc_id % 2 = 0"))
+    got = score_quality(texts, model).collect()
     assert len(got) == len(rows + odd) and all(0 <= r.score <= 1 for r in got)
     score = {r.doc_id: r.score for r in got}
     assert score[2000] == score[2001] == score[2002]
@@ -108,10 +109,12 @@ def test_quality_of_unseen_texts(spark):
 
 def test_quality_with_one_label_or_none(spark):
     df = spark.createDataFrame([(1, "some text", 1), (2, None, None)], "doc_id long, text string, quality int")
-    assert {r.score > 0.9 for r in score_quality(df, train_quality_model(df)).collect()} == {True}
-    none = train_quality_model(df.where("quality is null"))
-    assert [round(r.score, 1) for r in score_quality(df, none).collect()] == [0.5, 0.5]
-    assert score_quality(df.limit(0), none).collect() == []
+    texts = describe_texts(df)
+    labelled = texts.join(df.select("doc_id", "quality"), "doc_id")
+    assert {r.score > 0.9 for r in score_quality(texts, train_quality_model(labelled)).collect()} == {True}
+    none = train_quality_model(labelled.where("quality is null"))
+    assert [round(r.score, 1) for r in score_quality(texts, none).collect()] == [0.5, 0.5]
+    assert score_quality(texts.limit(0), none).collect() == []
 
 
 def test_statistics_read_the_whole_text():
