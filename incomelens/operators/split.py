@@ -48,13 +48,16 @@ def with_quartile(df: DataFrame, target: str, groups: list[str] | None = None) -
 
 
 def stratified_split(df: DataFrame, target: str, id_cols: list[str], train_share: float = 0.8,
-                     seed: int = 42, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``quartile`` and ``is_train``: about ``train_share`` of each target quartile trains."""
-    q = with_quartile(df, target)
+                     seed: int = 42, block_rows: int = DEFAULT_BLOCK_ROWS, groups: list[str] | None = None) -> DataFrame:
+    """Add ``quartile`` and ``is_train``: about ``train_share`` of each target quartile trains.
+
+    With ``groups``, each group has its own quartiles and is split by itself.
+    """
+    q = with_quartile(df, target, groups)
     blocks = n_blocks(q, block_rows)
     order = hash_order(id_cols, seed, "split")
     q = q.withColumn("_order", order).withColumn("_block", F.pmod(F.col("_order"), F.lit(blocks)))
-    part = Window.partitionBy("quartile", "_block")
+    part = Window.partitionBy(*(groups or []), "quartile", "_block")
     w = part.orderBy("_order", *id_cols)
     q = q.withColumn("_rn", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(part))
     return q.withColumn("is_train", F.col("_rn") <= F.ceil(F.col("_n") * F.lit(train_share))) \

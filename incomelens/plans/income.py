@@ -158,14 +158,23 @@ def income_forests_clean(spark: SparkSession, data_dir: str, country: str = "AT"
     return out.select("model", "n", "r2", "rmse", "mae")
 
 
-def income_forests_full(spark: SparkSession, data_dir: str, country: str = "AT",
-                        year: int = 2017) -> DataFrame:
-    """Full study: parents linked, sparse columns dropped, gaps imputed, three targets compared."""
+def full_study_frame(spark: SparkSession, data_dir: str, country: str, year: int,
+                     without: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
+    """Persons at work with targets, weight and complete predictors, and the predictors' names.
+
+    Parents are linked, sparse predictors dropped and the other gaps imputed.
+    """
     linked = linked_persons(spark, data_dir, country, year, parents=True)
-    frame = analysis_frame(spark, data_dir, linked, parents=True)
+    frame = analysis_frame(spark, data_dir, linked, parents=True).drop(*without)
     frame = frame.where(F.col("rb210") == 1).checkpoint(eager=True)
     pruned, feats, fracs = _prune(frame)
     todo = [c for c in feats if fracs[c] > 0]
     complete = [c for c in feats if fracs[c] == 0]
-    filled = fill_pmm(pruned, PK, todo, complete, sweeps=5, seed=42)
+    return fill_pmm(pruned, PK, todo, complete, sweeps=5, seed=42), feats
+
+
+def income_forests_full(spark: SparkSession, data_dir: str, country: str = "AT",
+                        year: int = 2017) -> DataFrame:
+    """Full study: parents linked, sparse columns dropped, gaps imputed, three targets compared."""
+    filled, feats = full_study_frame(spark, data_dir, country, year)
     return _forests(spark, "income_forests_full", filled, feats, 0.0)
