@@ -2,8 +2,8 @@
 
 Rows are ordered by a seeded hash of their id columns.  To keep the ranking
 windows bounded, rows are first spread over hash blocks of about
-``block_rows`` rows; within each (stratum, block) the first ceil(share * n)
-rows by hash order go to training.  The training share is then exact per
+``block_rows`` rows; within each (stratum, block) the first share * n rows by
+hash order go to training.  The training share is then exact per
 block up to rounding, whatever the skew of the strata.
 """
 
@@ -60,7 +60,9 @@ def stratified_split(df: DataFrame, target: str, id_cols: list[str], train_share
     part = Window.partitionBy(*(groups or []), "quartile", "_block")
     w = part.orderBy("_order", *id_cols)
     q = q.withColumn("_rn", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(part))
-    return q.withColumn("is_train", F.col("_rn") <= F.ceil(F.col("_n") * F.lit(train_share))) \
+    # rounded up the more often the higher the quartile, so that a few rows also leave some to test with
+    quota = F.floor(F.col("_n") * F.lit(train_share) + F.col("quartile") / 5)
+    return q.withColumn("is_train", F.col("_rn") <= quota) \
             .drop("_order", "_block", "_rn", "_n")
 
 
