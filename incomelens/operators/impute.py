@@ -12,6 +12,10 @@ regression on the other columns; a missing value takes the observed value of a
 donor with a near score.  Several sweeps refine the fill.  A sweep fits all
 regressions in one pass and searches the donors of all columns together, so
 its number of jobs doesn't grow with the columns.
+
+``impute_chained`` updates the columns one after another instead, draws the
+regression coefficients at random and makes several filled copies at once, so
+that estimates can show how uncertain the filled values are.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_missing
+from ..sources.tables import stored
 
 DEFAULT_BLOCK_ROWS = 200_000
 
@@ -46,12 +51,11 @@ def nearest_donor_values(rows: DataFrame, groups: list[str], id_cols: list[str],
     placed = base.repartitionByRange(blocks, *groups, "_s", *id_cols).withColumn("_p", F.spark_partition_id())
     running = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("_seq", F.sum(F.col("_d").cast("long")).over(running)).checkpoint()
-    sizes = dict(placed.groupBy("_p").agg(F.max("_seq")).collect())  # one number for each block
-    before, total = [], 0
-    for p in range(blocks):
-        before.append(F.lit(total).cast("long"))
-        total += sizes.get(p) or 0
-    seq = placed.withColumn("_seq", F.col("_seq") + F.array(*before)[F.col("_p")])
+    # one row for each block: how many donors the blocks before it hold
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_p").agg(F.max("_seq").alias("_size")).select(
+        "_p", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    seq = placed.join(before, "_p").withColumn("_seq", F.col("_seq") + F.col("_before"))
     donors = seq.where("_d").select(*[F.col(g).alias(f"_donor_{g}") for g in groups], F.col("_seq").alias("_cand"),
                                     F.col("_s").alias("_ds"), F.col("_v").alias("donor_value"))
     recipients = seq.where("not _d").select(
@@ -133,3 +137,81 @@ def impute_pmm(df: DataFrame, id_cols: list[str], columns: list[str], predictors
             c: F.when(F.col(flags[c]), F.coalesce(F.col(f"_fill_{c}").cast(types[c]), F.col(c))).otherwise(F.col(c))
             for c in order}).drop(*[f"_fill_{c}" for c in order]).checkpoint()
     return out.drop(*flags.values())
+
+
+def _drawn_coefficients(rows: DataFrame, column: str, others: list[str], copies: int,
+                        rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Per copy, the regression of ``column`` on ``others`` (constant first) and a random draw around it.
+
+    The draw follows the distribution of the coefficients given the rows that
+    know the column.  Only sums of products reach the driver.
+    """
+    width = len(others) + 2
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((copies, width, width))
+        for batch in batches:
+            x = np.column_stack([np.ones(len(batch)), batch[others].to_numpy(float), batch["_known"].to_numpy(float)])
+            for c in range(copies):
+                own = x[batch["imputation"].to_numpy() == c + 1]
+                total[c] += own.T @ own
+        yield pd.DataFrame({"place": np.arange(total.size), "part": total.ravel()})
+
+    known = rows.where(~F.col(f"_miss_{column}")).select(
+        "imputation", F.col(column).cast("double").alias("_known"), *[F.col(c).cast("double").alias(c) for c in others])
+    sums = known.mapInPandas(products, "place long, part double").groupBy("place").agg(F.sum("part").alias("part")).toPandas()
+    total = np.zeros(copies * width * width)
+    total[sums["place"]] = sums["part"]
+    fitted, drawn = np.zeros((2, copies, width - 1))
+    for c, gram in enumerate(total.reshape(copies, width, width)):
+        used = np.flatnonzero(np.diag(gram)[:-1] > 0)
+        if not len(used):
+            continue
+        scale = np.sqrt(np.diag(gram))[used]
+        inverse = np.linalg.inv(gram[np.ix_(used, used)] / np.outer(scale, scale) + 1e-6 * np.eye(len(used)))
+        fitted[c, used] = inverse @ (gram[used, -1] / scale) / scale
+        beta = np.append(fitted[c], -1)
+        freedom = max(gram[0, 0] - len(used), 1)
+        spread = np.sqrt(max(beta @ gram @ beta, 0) / rng.chisquare(freedom))
+        drawn[c] = fitted[c]
+        drawn[c, used] += spread * (np.linalg.cholesky(inverse) @ rng.normal(size=len(used))) / scale
+    return fitted, drawn
+
+
+def impute_chained(df: DataFrame, id_cols: list[str], columns: list[str], predictors: list[str], copies: int = 5,
+                   sweeps: int = 5, seed: int = 42, k: int = 5, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``copies`` filled copies of the rows, told apart by ``imputation`` (from 1).
+
+    In every sweep the columns are filled one after another, each from a
+    regression on all others as they stand, including those just filled.  A
+    missing value is scored with randomly drawn coefficients and takes the value
+    of an observed row with a near score.  All copies are filled in the same
+    jobs, and each column's result is stored before the next, so plans stay
+    short.  ``predictors`` must be complete; a column without any observed value
+    stays empty and takes no part.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = df.withColumns({f"_miss_{c}": is_missing(c, types[c]) for c in columns})
+    middle = out.agg(F.count("*"), *[F.percentile_approx(F.when(~F.col(f"_miss_{c}"), F.col(c)), 0.5, 10_000).alias(c)
+                                     for c in columns]).first()
+    filled = [c for c in columns if middle[c] is not None]
+    keys = ["imputation", *id_cols]
+    start = {c: F.when(F.col(f"_miss_{c}"), F.lit(middle[c]).cast(types[c])).otherwise(F.col(c)) for c in filled}
+    out = stored(out.withColumns(start).withColumn("imputation", F.explode(F.sequence(F.lit(1), F.lit(copies)))))
+    rng = np.random.default_rng(seed)
+    for sweep in range(sweeps):
+        for column in filled:
+            others = [c for c in [*filled, *predictors] if c != column]
+            fitted, drawn = _drawn_coefficients(out, column, others, copies, rng)
+
+            def score(weights: np.ndarray) -> F.Column:
+                own = [F.array(*map(F.lit, w))[F.col("imputation") - 1] for w in weights.T.tolist()]
+                return sum((w * F.col(c).cast("double") for w, c in zip(own[1:], others)), own[0])
+
+            missing = F.col(f"_miss_{column}")
+            scored = out.select(*keys, F.when(missing, score(drawn)).otherwise(score(fitted)).alias("_score"),
+                                F.col(column).alias("_value"), (~missing).alias("_donor"))
+            found = nearest_donor_values(scored, ["imputation"], id_cols, "_score", "_value", "_donor", k, seed,
+                                         f"{sweep} {column}", block_rows)
+            out = stored(out.join(found, keys, "left").withColumn(column, F.coalesce("donor_value", column)).drop("donor_value"))
+    return out.drop(*[f"_miss_{c}" for c in columns])

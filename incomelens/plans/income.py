@@ -24,12 +24,12 @@ from ..functions.categories import COMPARISON_LABELS, category_of
 from ..functions.columns import nan_to_null
 from ..layout import PERSON_QUEST
 from ..operators.forest import ForestSpec
-from ..operators.impute import impute_pmm as fill_pmm, nearest_donor_values
+from ..operators.impute import impute_chained, impute_pmm as fill_pmm, nearest_donor_values
 from ..operators.quality import profile_rows
 from ..operators.running import running_totals
 from ..session import output_dir
 from ..sources.tables import write_table
-from .common import persons_with_register
+from .common import person_weight, persons_with_register
 from .models import TARGETS, analysis_frame, linked_persons, run_forest
 
 log = logging.getLogger(__name__)
@@ -90,6 +90,44 @@ def compare_filled(before: DataFrame, after: DataFrame, keys: list[str], columns
     return counts.join(distance, "column_name", "left")
 
 
+def pooled_means(copies: DataFrame, columns: list[str], weight: str, number: int) -> DataFrame:
+    """``column_name, n, estimate, var_within, var_between, std_error`` over filled copies of the same rows.
+
+    The error joins the sampling error within a copy and the differences
+    between the copies, which come from imputing (Rubin's rules).
+    """
+    cells = copies.select("imputation", F.col(weight).alias("w"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])))
+    means = cells.groupBy("imputation", "column_name").agg((F.sum(F.expr("w * x")) / F.sum("w")).alias("mean"))
+    spread = F.sum(F.expr("pow(w * (x - mean), 2)")) / F.sum("w") ** 2
+    single = cells.join(F.broadcast(means), ["imputation", "column_name"]).groupBy("imputation", "column_name", "mean").agg(
+        F.count("*").alias("n"), F.when(F.count("*") > 1, spread * F.count("*") / (F.count("*") - 1)).alias("within"))
+    pooled = single.groupBy("column_name").agg(
+        F.first("n").alias("n"), F.avg("mean").alias("estimate"), F.avg("within").alias("var_within"),
+        (F.var_samp("mean") if number > 1 else F.lit(0.0)).alias("var_between"))
+    return pooled.withColumn("std_error", F.sqrt(F.col("var_within") + (1 + 1 / number) * F.col("var_between")))
+
+
+def pooled_imputed_means(spark: SparkSession, data_dir: str, country: str = "AT", copies: int = 5, sweeps: int = 5,
+                         seed: int = 42) -> DataFrame:
+    """Means of partly missing answers of persons at work, with errors that include the uncertainty of imputing."""
+    persons = persons_with_register(spark, data_dir, ["pe040", "pl031", "pl060", "pl200", "pb190", "ph010", "pb040"],
+                                    ["rb050", "rb080", "rb210"], country=country)
+    rows = persons.where(F.col("rb210") == 1).select(*PK, person_weight().alias("weight"), *[
+        nan_to_null(c).alias(c) if c in ("pl060", "pl200") else F.col(c) for c in IMPUTE_CANDIDATES]).where("weight > 0").checkpoint()
+    known = rows.agg(F.count("*").alias("n"), *[F.count(c).alias(c) for c in IMPUTE_CANDIDATES]).first()
+    missing = {c: known["n"] - known[c] for c in IMPUTE_CANDIDATES}
+    todo = [c for c in IMPUTE_CANDIDATES if 0 < missing[c] < 0.8 * known["n"]]
+    complete = [c for c in IMPUTE_CANDIDATES if not missing[c]]
+    found = pooled_means(impute_chained(rows, PK, todo, complete, copies, sweeps, seed), todo + complete, "weight", copies)
+    counts = spark.createDataFrame([(c, known["n"], m) for c, m in missing.items()], "column_name string, n long, n_missing long")
+    out = counts.join(found.drop("n"), "column_name", "left")
+    # the copies of a complete column are equal, and differ in rounding only
+    between = F.when(F.col("n_missing") > 0, F.col("var_between")).otherwise(F.when(F.col("estimate").isNotNull(), 0.0))
+    return out.select("column_name", "n", "n_missing", "estimate", "var_within", between.alias("var_between"),
+                      F.when(F.col("n_missing") > 0, F.col("std_error")).otherwise(F.sqrt("var_within")).alias("std_error"))
+
+
 def donor_match(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Years worked for persons missing them, from a donor of nearest age (same country, year)."""
     df = persons_with_register(spark, data_dir, ["pl200"], ["rb080"])

@@ -6,10 +6,13 @@ Parquet scan as pushed filters and a pruned read schema.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..layout import SurveyFile
+from ..session import shared_dir
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -52,6 +55,17 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read again.
+
+    For long chains of steps: unlike a checkpoint, the result carries over
+    nothing that the optimizer had inferred about the steps before.
+    """
+    folder = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_back(spark: SparkSession, path: str, schema_like: DataFrame | None = None) -> DataFrame:
     """Read a written table; with ``schema_like`` restore its column order and types.
 
