@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 # fraction (or a bare fraction), optional exponent.  Anything else is junk.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+WHITE_SPACE = " \t\n\r\f\v"
+
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
@@ -39,7 +41,7 @@ def lenient_double(c: str | Column) -> Column:
     Empty text, junk such as ``abc``, ``1.5d`` or ``12,5``, and ``NaN`` or
     ``Inf`` give null, as do numbers too large for a double.
     """
-    text = F.trim(_col(c).cast("string"))
+    text = F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
     return finite(F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")))
 
 

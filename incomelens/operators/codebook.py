@@ -121,6 +121,31 @@ def occupation_band(c: str | Column) -> Column:
              .when((x >= 20) & (x < 100), F.floor(x / 10).cast("int")))
 
 
+def count_answers(df: DataFrame, columns: list[str], groups: list[str], weight: str) -> DataFrame:
+    """``groups..., variable, code, persons, weighted``: how often each code of each column occurs.
+
+    All columns are counted in one pass; missing answers are left out.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    answers = df.select(*groups, F.col(weight).alias("_w"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("variable"), code_text(F.col(c), types[c]).alias("code")) for c in columns])))
+    return answers.where("code is not null").groupBy(*groups, "variable", "code").agg(
+        F.count("*").alias("persons"), F.sum("_w").alias("weighted"))
+
+
+def label_counts(counts: DataFrame, codebooks: DataFrame, codebook: str, groups: list[str]) -> DataFrame:
+    """``groups..., variable, label, level, persons, weighted`` of counted codes; unlisted codes are left out.
+
+    Labels are joined to the counts, not to the rows, so a codebook may have
+    any number of entries.  Codes of one label are added up under its first level.
+    """
+    entries = codebooks.where(F.col("codebook") == codebook)
+    levels = entries.groupBy("variable", "label").agg(F.min("ord").cast("int").alias("level"))
+    named = entries.select("variable", "code", "label").distinct().join(levels, ["variable", "label"])
+    return counts.join(named, ["variable", "code"]).groupBy(*groups, "variable", "label", "level").agg(
+        F.sum("persons").alias("persons"), F.sum("weighted").alias("weighted"))
+
+
 def unlisted_codes(df: DataFrame, entries: dict[str, list[Entry]], columns: list[str]) -> DataFrame:
     """(column_name, value, n) for every non-null value no entry of its variable lists.
 

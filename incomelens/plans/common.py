@@ -56,10 +56,10 @@ def persons_with_register(spark: SparkSession, data_dir: str, quest_cols: list[s
 # delivery per key, and the lenient number reading of text.
 CURRENT_SQL = ("select * from {table} qualify row_number() over "
                "(partition by {country}, {year}, {id} order by loaded_at desc) = 1")
-LENIENT_SQL = ("(case when regexp_full_match(trim({c}), "
-               "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-               "and isfinite(try_cast(trim({c}) as double)) "
-               "then try_cast(trim({c}) as double) end)")
+LENIENT_SQL = ("(case when regexp_full_match({c}, "
+               "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+               "and isfinite(try_cast(regexp_replace({c}, '\\s', '', 'g') as double)) "
+               "then try_cast(regexp_replace({c}, '\\s', '', 'g') as double) end)")
 
 
 def current_sql(survey: SurveyFile, where: str = "") -> str:

@@ -11,6 +11,7 @@ from ..layout import (FATHER_ID, HOUSEHOLD_REGISTER, MOTHER_ID, PERSON_HOUSEHOLD
 from ..operators import quality
 from ..operators.current import current
 from ..operators.linking import salted_key
+from ..operators.revisions import column_revisions
 from ..session import output_dir
 from ..sources.tables import read_survey, read_table, write_table
 
@@ -143,3 +144,12 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     report_path = output_dir(spark, "validate_deliveries") + "/report"
     write_table(out.coalesce(1), report_path)
     return spark.read.parquet(report_path)
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the four survey files later deliveries corrected, how often and in which direction."""
+    out = None
+    for s in SURVEY_FILES:
+        part = column_revisions(read_table(spark, data_dir, s.table), s).select(F.lit(s.table).alias("file"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out

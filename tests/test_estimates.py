@@ -1,10 +1,16 @@
 """Weighted estimates on rows made up for the tests, and the pay gap against a direct regression."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from incomelens.layout import PERSON_REGISTER
+from incomelens.operators.current import current
+from incomelens.operators.replicates import measures, replicate_errors
 from incomelens.operators.running import running_totals, weighted_median
-from incomelens.plans.estimates import GAP_PREDICTORS, pay_gap_explained, pay_gap_frame
+from incomelens.plans.estimates import GAP_PREDICTORS, calibrated_weights, pay_gap_explained, pay_gap_frame
+from incomelens.sources.tables import read_survey
 
 
 @pytest.mark.parametrize("rows_per_bucket", [2, 100])
@@ -48,3 +54,35 @@ def test_pay_gap_equals_a_direct_regression(spark, sf_dir):
             assert row.explained + row.unexplained == pytest.approx(row.gap)
         else:
             assert row.explained is None
+
+
+def test_replicate_errors_against_direct_resampling(spark):
+    rng = np.random.default_rng(8)
+    rows = pd.DataFrame({"g": np.repeat(["a", "b", "c"], [400, 60, 1]), "id": range(461),
+                         "x": np.round(rng.lognormal(10, 0.6, 461), -1), "w": rng.uniform(1, 5, 461)})
+    for bins in (4096, 150):  # every value by itself, and several in a bin
+        got = {(r.g, r.measure): r.std_error for r in replicate_errors(
+            spark.createDataFrame(rows), ["g"], ["id"], "x", "w", bins=bins).collect()}
+        assert set(got) == {(g, m) for g in "ab" for m in ("median", "poverty_rate", "gini")}
+        for g in "ab":
+            own = rows[rows["g"] == g].sort_values("x")
+            times = rng.multinomial(len(own), np.full(len(own), 1 / len(own)), 2000).T
+            for name, drawn in measures(own["x"].to_numpy(), times * own["w"].to_numpy()[:, None]).items():
+                assert got[g, name] == pytest.approx(drawn.std(), rel=0.25), (bins, g, name)
+
+
+def test_measures_of_one_sample():
+    x, w = np.array([1.0, 4.0, 10.0]), np.array([[1.0], [2.0], [1.0]])
+    pairs = sum(a * b * abs(p - q) for a, p in zip(w[:, 0], x) for b, q in zip(w[:, 0], x))
+    got = measures(x, w)
+    assert (got["median"][0], got["poverty_rate"][0]) == (4.0, 0.25)
+    assert got["gini"][0] == pytest.approx(pairs / (2 * 16 * (19 / 4)))
+
+
+def test_calibrated_weights_add_up_to_the_register(spark, sf_dir):
+    got = calibrated_weights(spark, sf_dir)
+    register = current(read_survey(spark, sf_dir, PERSON_REGISTER), PERSON_REGISTER).where("rb050 > 0 and not isnan(rb050)").selectExpr(
+        "rb020 pb020", "rb010 pb010", "rb030 pb030", "rb050", "(rb010 - rb080) div 10 ages", "rb090").where("rb010 - rb080 >= 16 and rb090 is not null")
+    own = got.join(register, ["pb020", "pb010", "pb030"]).groupBy("pb020", "pb010", "ages").agg(F.sum("calibrated").alias("calibrated"))
+    both = own.join(register.groupBy("pb020", "pb010", "ages").agg(F.sum("rb050").alias("all")), ["pb020", "pb010", "ages"]).toPandas()
+    assert len(both) > 100 and np.allclose(both["calibrated"], both["all"], rtol=1e-9)
