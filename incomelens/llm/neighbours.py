@@ -142,8 +142,10 @@ def _search(k: int):
             for x in batch.itertuples():
                 vectors = np.frombuffer(x.vectors).reshape(-1, x.dims)
                 graph = np.frombuffer(x.graph, np.int32).reshape(len(vectors) + 1, -1)
-                ends = np.cumsum(np.frombuffer(x.sizes, np.int32))
+                sizes = np.frombuffer(x.sizes, np.int32)
+                ends = np.cumsum(sizes)
                 members = np.frombuffer(x.members, np.int64)
+                first = members[ends - sizes]
                 own = np.array([q["id"] for q in x.queries])
                 asked = np.stack([q["vector"] for q in x.queries]).astype(np.float64)
                 unit, out = _unit(vectors), []
@@ -153,10 +155,9 @@ def _search(k: int):
                         found = found[found >= 0]
                         near = vectors[found]
                         score = near @ vector / (np.linalg.norm(near, axis=1) * np.linalg.norm(vector))
-                        for i in np.argsort(-score, kind="stable")[:k + 1]:
+                        for i in np.lexsort((first[found], -score))[:k + 1]:
                             stop = ends[found[i]]
-                            start = ends[found[i] - 1] if found[i] else 0
-                            out += [(query, m, score[i]) for m in members[start:stop] if m != query]
+                            out += [(query, m, score[i]) for m in members[stop - sizes[found[i]]:stop] if m != query]
                 yield pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
     return search
 
@@ -168,14 +169,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_i
     A query never finds its own id; fewer candidates give fewer rows; ties go
     to the smaller id.  Vectors that are null, all zero or hold a null or
     non-finite component take no part, and only vectors of one length are
-    compared.  Equal vectors are one node of a graph, which keeps their
-    ``k + 1`` smallest ids: no query can return more of them.
+    compared.  Vectors of equal direction are one node of a graph, which keeps
+    their ``k + 1`` smallest ids: no query can return more of them.
     """
     def usable(df: DataFrame) -> DataFrame:
         fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-        return (df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+        largest = F.array_max(F.transform("vector", F.abs))
+        return (df.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
                 .where(fine & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
-                .withColumn("dims", F.size("vector")))
+                .withColumn("largest", largest)
+                .select("id", F.transform("vector", lambda x: x / F.col("largest")).alias("vector"),
+                        F.size("vector").alias("dims")))
 
     first = Window.partitionBy("vector").orderBy("id")
     nodes = (usable(vectors).dropDuplicates(["id", "vector"]).withColumn("place", F.row_number().over(first))
