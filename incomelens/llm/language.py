@@ -7,7 +7,6 @@ answer is the codeword nearest to all bits together.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -21,7 +20,6 @@ GRAM_BINS = 1 << 15
 SMOOTHING = 0.5
 AMBIGUOUS_BELOW = 0.6
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _KEPT = np.where(np.arange(256) < 128, 32, np.arange(256)).astype(np.uint32)
 _KEPT[97:123] = np.arange(97, 123)
 
@@ -68,7 +66,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether two languages are close."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
