@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SMALL_SOURCES = 10_000
@@ -33,20 +33,14 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None,
     return sized.select("mix_source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
 
 
-def _cumulative(rate: str) -> F.Column:
-    """The Poisson distribution function at 0, 1, 2, ... far into its upper tail."""
-    last = F.ceil(F.col(rate) + 12 * F.sqrt(rate) + 24).cast("int")
-    log_first = F.struct((-F.col(rate)).alias("log_p"), F.exp(-F.col(rate)).alias("total"),
-                         F.array(F.exp(-F.col(rate))).alias("steps"))
-
-    def step(acc, k):
-        log_p = acc["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = acc["total"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("total"),
-                        F.concat(acc["steps"], F.array(total)).alias("steps"))
-
-    return F.when(F.col(rate) > 0, F.aggregate(F.sequence(F.lit(1), last), log_first, step,
-                                               lambda acc: acc["steps"]))
+def _poisson_steps(rates: DataFrame) -> DataFrame:
+    """Each source's Poisson distribution function at 0, 1, 2, ... far into its upper tail: ``mix_source, steps``."""
+    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 24).cast("int")
+    upward = Window.partitionBy("mix_source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    factor = F.when(F.col("k") == 0, -F.col("rate")).otherwise(F.log("rate") - F.log(F.greatest("k", F.lit(1))))
+    return (rates.where("rate > 0").select("mix_source", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+            .withColumn("log_p", F.sum(factor).over(upward)).withColumn("total", F.sum(F.exp("log_p")).over(upward))
+            .groupBy("mix_source").agg(F.array_sort(F.collect_list("total")).alias("steps")))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5,
@@ -63,18 +57,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     name.  Repeated rows get equal numbers of copies; an empty table stays
     empty.
     """
-    steps = source_rates(docs, weights, temperature, text, source)
-    steps = steps.select("mix_source", _cumulative("rate").alias("mix_steps")).checkpoint()
-    kept = [c for c in docs.columns if c != "mix_copy"]
+    steps = _poisson_steps(source_rates(docs, weights, temperature, text, source)).checkpoint()
     if steps.limit(SMALL_SOURCES + 1).count() <= SMALL_SOURCES:
         steps = F.broadcast(steps)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id).cast("string")), 11)
-               .cast("double") + 0.5) / float(1 << 53)
-    rows = docs.select(*kept, F.coalesce(F.col(source).cast("string"), F.lit("")).alias("mix_source"),
-                       uniform.alias("mix_uniform"))
-    copies = F.coalesce(F.size(F.filter("mix_steps", lambda s: s < F.col("mix_uniform"))), F.lit(0))
-    counted = rows.join(steps, "mix_source").withColumn("mix_copies", copies).where("mix_copies > 0")
-    order = F.xxhash64(F.lit(seed + 1), F.col(doc_id).cast("string"), "mix_copy")
-    return (counted.select(*kept, F.explode(F.sequence(F.lit(1), "mix_copies")).alias("mix_copy"))
-            .withColumn("mix_order", order).repartition("mix_order")
-            .sortWithinPartitions("mix_order").drop("mix_order"))
+    kept = [c for c in docs.columns if c != "mix_copy"]
+    # the document travels as one column, so that its own columns may have any name
+    rows = docs.select(F.struct(*docs.columns).alias("doc"))
+    own_id = F.col(f"doc.{doc_id}").cast("string")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), own_id), 11).cast("double") + 0.5) / float(1 << 53)
+    copies = F.size(F.filter("steps", lambda s: s < F.col("uniform")))
+    counted = (rows.withColumn("mix_source", F.coalesce(F.col(f"doc.{source}").cast("string"), F.lit("")))
+               .withColumn("uniform", uniform).join(steps, "mix_source")
+               .select("doc", copies.alias("copies")).where("copies > 0"))
+    order = F.xxhash64(F.lit(seed + 1), own_id, "copy")
+    return (counted.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+            .withColumn("place", order).repartition("place").sortWithinPartitions("place")
+            .select(*[F.col(f"doc.{c}") for c in kept], F.col("copy").alias("mix_copy")))
