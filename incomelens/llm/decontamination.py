@@ -60,7 +60,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     Only windows that hold a 5-gram of the benchmark can be similar at all, so
     the others are never fingerprinted.  Items of fewer than five words, null
     texts and rows without an id take no part; repeated items and repeated
-    documents count once, and different texts under one id are read apart.
+    documents count once.  Different texts under one id, of a document or an
+    item, are read apart.
     """
     with short_lived_shuffles(docs.sparkSession):
         return _find(docs, benchmark, doc_id, text, item_id, item_text)
@@ -68,9 +69,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def _find(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id: str, item_text: str) -> DataFrame:
     items = (benchmark.select(F.col(item_id).alias("item_id"), _words(F.col(item_text)).alias("words")).distinct()
-             .select("item_id", F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")))
+             .select("item_id", F.xxhash64("words").alias("item_version"), F.size("words").alias("n_words"),
+                     F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")))
     items = items.checkpoint()
-    item_shingles = items.groupBy("item_id", "n_words", "shingle").agg(F.count("*").alias("n"))
+    item = ["item_id", "item_version", "n_words"]
+    item_shingles = items.groupBy(*item, "shingle").agg(F.count("*").alias("n"))
 
     doc_words = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_id"), _words(F.col(text)).alias("words"))
     places = items.select("shingle", "at", "n_words").distinct().checkpoint()
@@ -87,15 +90,16 @@ def _find(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id
     window = ["doc_id", "text_id", "first_word", "n_words"]
 
     marked = _fingerprints(cut, window).select("*", _blocks("fingerprint"))
-    known = (_fingerprints(item_shingles, ["item_id", "n_words"])
-             .select("item_id", "n_words", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_fingerprint"),
+    known = (_fingerprints(item_shingles, item)
+             .select(*item, F.col("total").alias("item_total"), F.col("fingerprint").alias("item_fingerprint"),
                      _blocks("fingerprint")).checkpoint())
     pairs = (marked.join(broadcast_if_small(known), ["n_words", "block", "bits"])
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-             .select(*window, "item_id", "total", "item_total").distinct())
+             .select(*window, "item_id", "item_version", "total", "item_total").distinct())
     shared = (pairs.join(cut, window)
-              .join(item_shingles.select("item_id", "shingle", F.col("n").alias("item_n")), ["item_id", "shingle"])
-              .groupBy(*window, "item_id", "total", "item_total").agg(F.sum(F.least("n", "item_n")).alias("both")))
+              .join(item_shingles.select("item_id", "item_version", "shingle", F.col("n").alias("item_n")),
+                    ["item_id", "item_version", "shingle"])
+              .groupBy(*window, "item_id", "item_version", "total", "item_total").agg(F.sum(F.least("n", "item_n")).alias("both")))
     score = F.col("both") / (F.col("total") + F.col("item_total") - F.col("both"))
     best = F.max(F.struct(F.col("similarity"), -F.col("first_word")))
     return (shared.withColumn("similarity", score).where(F.col("similarity") >= SIMILARITY)
