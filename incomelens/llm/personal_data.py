@@ -27,12 +27,20 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
+#: Proposals: numbers with other separators, without a country code or beside other numbers.
+#: The first digit stands before the look behind it, which lets the search skip from digit to digit.
 _LOOSE = {
-    "email": re.compile(r"(?<![\w.])[\w.+-]{1,64} ?[(\[{] ?(?:at|arroba) ?[)\]}] ?[\w-]{1,63}"
-                        r"(?: ?(?:[(\[{] ?(?:dot|punto|point|punkt) ?[)\]}]|\.) ?[A-Za-z0-9-]{2,63}){1,4}", re.I),
-    "phone": re.compile(r"(?<![\w+.,-])(?:00[1-9]\d{0,2}[ .-]?)?\(?\d{2,4}\)?(?:[ .-]\d{2,4}){2,4}(?![\w-])"),
+    "ip": re.compile(r"[0-9](?<![\w.].)[0-9]{0,2}(?:(?: ?[(\[{] ?(?:\.|dot) ?[)\]}] ?| \. )[0-9]{1,3}){3}(?!\w)"),
+    "card": re.compile(r"[0-9](?<![\w.+-].)[0-9]{3}(?:[ ._/-]?[0-9]{4}){2}[ ._/-]?[0-9]{1,7}(?!\w)"),
+    "phone": re.compile(r"[0-9(](?<![\w+.,-].)[0-9]{1,6}\)?(?:[ ./-]{1,2}[0-9]{2,8}){1,4}(?![\w-])"),
 }
-_AT_WORD = re.compile(r"[(\[{] ?(?:at|arroba) ?[)\]}]", re.I)
+#: Addresses that are spelt out or guarded, such as ``name (at) site dot org``, are read from their ``at`` both ways.
+_AT_WORD = re.compile(r"[@aA](?<=[ (\[{].)(?:(?<=@)|[tT]|[rR][rR][oO][bB][aA])(?=[ )\]}])")
+_NAME_BEFORE = re.compile(r"(?<![\w.])[\w.+-]{1,64} ?[(\[{]? ?\Z")
+_SPELT_DOMAIN = re.compile(r" ?[)\]}]? ?[\w-]{1,63}"
+                           r"(?:(?: ?[(\[{] ?(?:dot|punto|point|punkt|\.) ?[)\]}] ?| (?:dot|punto|point|punkt) |\.)"
+                           r"[A-Za-z0-9-]{2,63}){1,4}", re.I)
+_SPELT = re.compile(r"[@(\[{]| (?:dot|punto|point|punkt) ", re.I)
 
 #: Words near personal data in English, German, French and Spanish, by kind.
 CONTEXT = {
@@ -43,8 +51,17 @@ CONTEXT = {
 }
 _CONTEXT = {kind: re.compile(rf"\b(?:{'|'.join(map(re.escape, words.split()))})\b", re.I)
             for kind, words in CONTEXT.items()}
-#: Endings of common mail domains.
-DOMAIN_ENDINGS = frozenset("com org net edu gov info io de at ch fr es eu uk it nl us".split())
+#: Endings of mail domains: general ones, then those of countries.
+DOMAIN_ENDINGS = frozenset("""app biz cloud com dev edu email gov info int mil name net online org pro shop site xyz
+    ae ar at au be bg bo br by ca ch cl cn co cr cy cz de dk do ec ee eg es eu fi fr gr gt hk hn hr hu id ie il in io ir
+    is it jp ke kr kz li lt lu lv ma me mt mx my ng ni nl no nz pa pe ph pk pl pt py ro rs ru sa se sg si sk sv th tn tr
+    tv tw ua uk us uy ve vn za""".split())
+#: Country calling codes.
+CALLING_CODES = frozenset("""1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62
+    63 64 65 66 81 82 84 86 90 91 92 93 94 95 98 212 213 216 218 220 221 225 233 234 237 254 255 256 351 352 353 354 355
+    356 357 358 359 370 371 372 373 374 375 376 377 380 381 382 383 385 386 387 389 420 421 423 501 502 503 504 505 506
+    507 509 591 593 595 598 852 853 855 856 880 886 960 961 962 963 964 965 966 967 968 970 971 972 973 974 975 976 977
+    992 993 994 995 996 998""".split())
 
 
 def luhn(digits: str) -> bool:
@@ -53,6 +70,12 @@ def luhn(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * x, 10)) for x in values[1::2])) % 10 == 0
 
 
+def _is_address(parts: list[str]) -> bool:
+    """Whether all parts are at most 255, however many zeros they begin with."""
+    short = [p.lstrip("0") or "0" for p in parts]
+    return all(len(p) <= 3 and int(p) <= 255 for p in short)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     free = 0
     at = text.find("@")
@@ -71,8 +94,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     """``(start, place of the kind, end)`` of the strict matches, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 if len(p) <= 4000 else not p.strip("0")
-               for p in m[0].split(".")):
+        if _is_address(m[0].split(".")):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -89,31 +111,60 @@ def _listed(kind: str, span: str) -> int:
     """Vote of the word and number lists: 1 typical, -1 unlikely, 0 no opinion."""
     digits = re.sub(r"\D", "", span)
     if kind == "email":
-        return 1 if span.rpartition(".")[2].lower().strip(" )]}") in DOMAIN_ENDINGS else 0
+        return 1 if re.findall("[a-z0-9]+", span.lower())[-1] in DOMAIN_ENDINGS else -1
     if kind == "ip":
         return -1 if re.match(r"(?:0|10|127|255)\.|192\.168\.|169\.254\.", span) else 1
     if kind == "card":
         return 1 if re.match(r"4|5[1-5]|2[2-7]|3[47]|6(?:011|5)", digits) else 0
     if re.fullmatch(r"(?:19|20)\d\d[ .-]\d\d[ .-]\d\d(?:[ .-]\d+)*|\d\d[ .-]\d\d[ .-](?:19|20)\d\d", span):
         return -1  # a date
-    return 1 if 9 <= len(digits) <= 13 else -1
+    if span[0] == "+" or digits.startswith("00"):
+        number = digits.removeprefix("00")
+        return 1 if any(number[:n] in CALLING_CODES for n in (1, 2, 3)) else -1
+    return 0
+
+
+def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
+    """Spans of the looser patterns, by kind and start."""
+    for at in _AT_WORD.finditer(text):
+        domain = _SPELT_DOMAIN.match(text, at.end())
+        name = domain and _NAME_BEFORE.search(text[max(0, at.start() - 70):at.start()])
+        if name:
+            yield "email", at.start() - len(name[0]), domain.end()
+    for kind, pattern in _LOOSE.items():
+        for m in pattern.finditer(text):
+            yield kind, m.start(), m.end()
+
+
+def _well_formed(kind: str, span: str) -> int:
+    """Vote of the rules of form: check digit, number of digits, size of an address's parts, a sign for ``at``."""
+    if kind == "email":
+        return 1 if _SPELT.search(span) else -1
+    digits = re.findall("[0-9]+", span)
+    if kind == "ip":
+        return 1 if _is_address(digits) else -1
+    number = "".join(digits)
+    if kind == "card":
+        return 1 if 12 <= len(number) <= 19 and luhn(number) else -1
+    return 1 if 9 <= len(number) <= 15 else -1
 
 
 def votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[str, str]:
     """The labelers' votes on a span and the features that the classifier sees.
 
     The votes are ``+``, ``-`` or ``0``, one letter each: strict pattern, lists,
-    context words, free-standing.
+    context words, free-standing, well formed.
     """
     span = text[start:end]
     before, after = text[max(0, start - CONTEXT_CHARS):start], text[end:end + 16]
     near = bool(_CONTEXT[kind].search(before))
     glued = before[-1:].isalnum() or after[:1].isalnum()
-    cast = "+" if strict else "0", "0+-"[_listed(kind, span)], "+" if near else "0", "-" if glued else "+"
+    listed, right = _listed(kind, span), _well_formed(kind, span)
+    cast = "+" if strict else "0", "0+-"[listed], "+" if near else "0", "-" if glued else "+", "0+-"[right]
     length = sum(map(str.isdigit, span)) if kind != "email" else span.count(".")
     parts = len(re.findall(r"[ .()-]+", span))
     features = f"{kind} near{int(near)} glued{int(glued)} {kind}-length{min(length, 20)} " \
-               f"{kind}-parts{min(parts, 6)} {kind}-list{_listed(kind, span)} plus{int(span[0] == '+')} at{int('@' in span)}"
+               f"{kind}-parts{min(parts, 6)} {kind}-list{listed} {kind}-right{right} plus{int(span[0] == '+')} at{int('@' in span)}"
     return "".join(cast), features
 
 
@@ -121,16 +172,15 @@ def find_spans(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[str, i
     """Base spans, and all spans to vote on with their votes and features."""
     base = base_spans(text)
     spans = [(KINDS[k], a, b, True) for a, k, b in base]
-    taken = sorted((a, b) for a, _, b in base)
-    for kind, pattern in _LOOSE.items():
-        if kind == "email" and not _AT_WORD.search(text):
-            continue
-        at = 0
-        for m in pattern.finditer(text):
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            if at == len(taken) or taken[at][0] >= m.end():
-                spans.append((kind, m.start(), m.end(), False))
+    kind, taken, at = "", [], 0
+    for proposal in _proposals(text):
+        if proposal[0] != kind:  # a kind's proposals keep clear of all spans found before
+            kind, taken, at = proposal[0], sorted((a, b) for _, a, b, _ in spans), 0
+        _, start, end = proposal
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or taken[at][0] >= end:
+            spans.append((kind, start, end, False))
     return base, [(*x, *votes(text, *x)) for x in spans]
 
 
