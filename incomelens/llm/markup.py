@@ -80,7 +80,8 @@ def blocks(html: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 
 def plain_text(html: str | None) -> str:
     """All visible text of a page, one line per block, without its head."""
-    return "\n".join(text for path, text in blocks(html) if "head" not in path)
+    return "\n".join(text for path, text in blocks(html)
+                     if not any(x.partition(".")[0] == "head" for x in path))
 
 
 def title(html: str | None) -> str:

@@ -26,6 +26,7 @@ from .sizes import broadcast_if_small
 WRAPPER_BROADCAST_BYTES = 16 << 20
 MAX_REPEAT = 12
 MERGED_AT_ONCE = 64
+ALIGNED_AT_ONCE = 1024
 
 #: Elements and class, id or role words of page parts outside the main text.
 SIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu figcaption".split())
@@ -35,12 +36,22 @@ SIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb
     signup social sponsor sponsored subscribe toolbar widget""".split())
 MAIN_TAGS = frozenset(["article", "main"])
 MAIN_WORDS = frozenset("""article articlebody content entry main maincontent post postbody story""".split())
+#: Endings of words that tell a state of the article, such as comments-open.
+STATES = frozenset("open closed enabled disabled free".split())
 _WORD = re.compile(r"[a-z0-9]+")
 SIDE, OTHER, ENCLOSED, MAIN = range(4)
 
 
 def _is_side(element: str) -> bool:
-    return not SIDE_WORDS.isdisjoint(_WORD.findall(element.partition(".")[2]))
+    tag, _, names = element.partition(".")
+    if SIDE_WORDS.isdisjoint(_WORD.findall(names)):
+        return False
+    if tag not in MAIN_TAGS:
+        return True
+    # articles carry their topic and state in such words; a reader's comment or an advert is called one outright
+    words = names.split(".")
+    parts = [_WORD.findall(x) or [""] for x in words]
+    return MAIN_WORDS.isdisjoint(words) and any(x[0] in SIDE_WORDS and x[-1] not in STATES for x in parts)
 
 
 def _is_main(element: str) -> bool:
@@ -63,11 +74,17 @@ def _kind(path: tuple[str, ...]) -> int:
 
     Class words of ``html`` and ``body`` describe the page, not a part of it.
     A word such as ``has-sidebar`` on an element around the main text may do so too.
+    Some sites put the whole page into one form, which then counts for nothing.
     """
-    if any(x.partition(".")[0] in SIDE_TAGS for x in path):
-        return SIDE
     parts = [x for x in path if x.partition(".")[0] not in ("html", "body")]
+    tags = [x.partition(".")[0] for x in parts]
     main = next((i for i, x in enumerate(parts) if _is_main(x) and not _is_side(x)), None)
+    if main is not None and (tags[main] in MAIN_TAGS or tags[0] == "form"):
+        around = [i for i in range(main) if tags[i] == "form"]
+        parts, tags = ([x for i, x in enumerate(y) if i not in around] for y in (parts, tags))
+        main -= len(around)
+    if not SIDE_TAGS.isdisjoint(tags):
+        return SIDE
     if any(map(_is_side, parts[main or 0:])):
         return SIDE
     if main is None:
@@ -128,7 +145,14 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     """The wrapper that also matches the stream or wrapper: mismatches become optional or repeated groups.
 
     It holds the groups of both in their order, so ``match`` finds a place for each.
+    Long ones are aligned piece by piece, so the time grows with their length only.
     """
+    longest = max(len(wrapper), len(stream))
+    return [x for at in range(0, longest, ALIGNED_AT_ONCE)
+            for x in _align(wrapper[at:at + ALIGNED_AT_ONCE], stream[at:at + ALIGNED_AT_ONCE])]
+
+
+def _align(wrapper: list[str], stream: list[str]) -> list[str]:
     out: list[str] = []
     for kind, a, b, c, d in SequenceMatcher(None, [*map(_once, wrapper)], [*map(_once, stream)],
                                             autojunk=False).get_opcodes():
