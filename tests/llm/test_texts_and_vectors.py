@@ -4,15 +4,18 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from incomelens.llm.bigram_model import END, _pair_rows, fit_bigram_model, score_texts, token_scores
 from incomelens.llm.hashing import word_hashes
 from incomelens.llm.neighbours import nearest_neighbours
-from incomelens.llm.personal_data import find_personal_data
+from incomelens.llm.markup import plain_text
+from incomelens.llm.personal_data import estimate_reliability, find_personal_data
 from incomelens.llm.warc import derive_records, digest, read_archive, write_archive
 from incomelens.llm.wrappers import align, extract_main_text, fold, match
 
@@ -46,6 +49,16 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(df.limit(0), df.limit(0)).collect() == []
 
 
+def test_equally_near_vectors_come_by_their_id(spark):
+    # made-up vectors: all but the query have the same cosine with it, some of them in the same direction
+    side = lambda i, size: [size] + [size if j == i else 0.0 for j in range(1, 12)]
+    rows = [(0, [1.0] + [0.0] * 11)] + [(i, side(1 + i * 7 % 11, 1.0 + i % 3)) for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for shard_rows in (4096, 5):
+        got = nearest_neighbours(df, df.where("vec_id = 0"), shard_rows=shard_rows).collect()
+        assert sorted((r["rank"], r.vec_id) for r in got) == [(i, i) for i in range(1, 6)]
+
+
 def test_bigram_scores_match_the_formula(spark):
     rng = random.Random(6)
     words = [f"w{i}" for i in range(40)]
@@ -127,6 +140,29 @@ def test_personal_data_keeps_every_strict_match(spark):
     assert find_personal_data(df.limit(0)).collect() == []
 
 
+def test_proposals_are_accepted_by_how_reliable_their_signs_are(spark):
+    # made-up addresses and numbers
+    texts = [f"write to a{i}.b@mail.example.com now" for i in range(60)] + [f"server 10.{i}.0.1 is up" for i in range(60)]
+    texts += ["pay 4111 1111 1111 1111 today"] * 40 + [f"call +49 170 1234{i:03} please" for i in range(60)]
+    texts += [f"on 20{i:02}-10-12 we met" for i in range(20)] + [f"number 12345678901234{i:02} of" for i in range(30)]
+    odd = {"write to jo (at) site (dot) org": "email:9:31", "call 0049 170 1234567 please": "phone:5:21",
+           "card 4111.1111.1111.1111 x": "card:5:24", "host 10[.]1[.]2[.]3 y": "ip:5:19",
+           "on 2024-10-12 we met": "", "look at example.com for it": "", "ip 10[.]1[.]2[.]999 y": "",
+           "number 1234567890123499 of": ""}
+    df = spark.createDataFrame(list(enumerate([*odd, *texts])), "doc_id long, text string")
+    got = {r.doc_id: r for r in find_personal_data(df).collect()}
+    assert {text: got[i].spans for i, text in enumerate(odd)} == odd
+    assert all(got[i].n_email + got[i].n_ip + got[i].n_card + got[i].n_phone == 0 for i in range(len(odd)))
+
+
+def test_reliabilities_follow_the_labelers_that_agree():
+    # made-up votes: the first two labelers agree, the third one votes at random
+    patterns = pd.DataFrame([("card", a + a + c, n) for a, n in (("+", 100), ("-", 300)) for c in "+-"]
+                            + [("card", "+-+", 4), ("card", "-+-", 4)], columns=["kind", "votes", "n"])
+    p = estimate_reliability(patterns)
+    assert min(p["card", "+++"], p["card", "++-"]) > 0.95 and max(p["card", "--+"], p["card", "---"]) < 0.05
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t{n}</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a?x=1&amp;y">menu {n}</a></li></ul></nav><div class="ad">buy {n}</div>{notice}
 <article><h1>Head {n}</h1><p><b>First&nbsp;&amp;   one<br><p>Second <i>par</i>t {n}.</p>{more}</article>
@@ -194,12 +230,31 @@ def test_no_page_loses_its_text_to_other_pages_or_to_class_words(spark):
         20: ("http://b.example", "<html class='no-comments'><body class='has-sidebar'><p>Plain</p></body></html>"),
         21: ("http://c.example", "<body class='has-sidebar'>" + article.format(21) + side),
         22: ("http://d.example", "<div class='content has-sidebar'>" + article.format(22) + side + "</div>"),
-        23: ("http://e.example", "<div class='layout sidebar'><div class='content'><p>Inner</p></div></div>")}
+        23: ("http://e.example", "<div class='layout sidebar'><div class='content'><p>Inner</p></div></div>"),
+        24: ("http://f.example", article.format(24).replace("<article>", "<article class='post comments-open'>")),
+        25: ("http://g.example", article.format(25).replace("<article>", "<article class='post category-social'>")),
+        26: ("http://h.example", "<form id='page'>" + article.format(26) + "</form>"),
+        27: ("http://i.example", article.format(27) + "<article class='comment-body'><p>reply</p></article>"
+             "<article class='comment'><form><p>send</p></form></article>")}
     df = spark.createDataFrame([(n, *x) for n, x in pages.items()], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in extract_main_text(df).collect()}
     assert got == {1: "Article 1", 2: "No article here", 3: "Article 3", 4: "No address",
                    **{n: "Title\nCopied text" for n in range(10, 14)},
-                   20: "Plain", 21: "Article 21", 22: "Article 22", 23: "Inner"}
+                   20: "Plain", 21: "Article 21", 22: "Article 22", 23: "Inner",
+                   **{n: f"Article {n}" for n in range(24, 28)}}
+
+
+def test_very_long_pages_are_aligned_in_seconds():
+    rng = random.Random(2)
+    pages = [fold(rng.choices("abcde", k=20_000)) for _ in range(2)]
+    began = time.monotonic()
+    wrapper = "\n".join(align(*pages))
+    assert all(len(match(wrapper, page)) == len(page) for page in pages)
+    assert time.monotonic() - began < 20
+
+
+def test_plain_text_leaves_out_the_head():
+    assert plain_text("<html><head id='top'><title>Title</title></head><body><p>Text</p></body></html>") == "Text"
 
 
 def test_archive_records_link_to_their_response_and_survive_a_round_trip(spark, tmp_path):
