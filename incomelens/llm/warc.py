@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,16 +36,47 @@ def split_response(block: bytes) -> tuple[list[str], bytes]:
     return [x.strip() for x in head.decode("latin-1").split("\r\n")], body
 
 
+def _header(headers: list[str], name: str) -> str:
+    """The first value of a header in lower case, empty without one."""
+    return next((x.partition(":")[2].strip().lower() for x in headers if x.lower().startswith(f"{name}:")), "")
+
+
 def _charset(headers: list[str]) -> str:
-    for line in headers:
-        if line.lower().startswith("content-type:") and "charset=" in line.lower():
-            name = line.lower().split("charset=")[1].split(";")[0].strip(' "\'')
-            try:
-                "".encode(name)
-                return name
-            except (LookupError, ValueError):
-                break
-    return "utf-8"
+    name = _header(headers, "content-type").partition("charset=")[2].split(";")[0].strip(' "\'')
+    try:
+        "".encode(name)
+        return name
+    except (LookupError, ValueError):
+        return "utf-8"
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; a body that isn't in chunks stays as it is."""
+    out, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        size = body[at:end].partition(b";")[0].strip() if end > 0 else b""
+        if not size or size.strip(b"0123456789abcdefABCDEF"):
+            return body
+        start, length = end + 2, int(size, 16)
+        if length == 0:
+            return b"".join(out)
+        at = start + length + 2
+        if body[at - 2:at] != b"\r\n":
+            return body
+        out.append(body[start:start + length])
+
+
+def page_bytes(headers: list[str], body: bytes) -> bytes:
+    """The page that a response carries: chunks joined and compression undone, as far as the data goes."""
+    if "chunked" in _header(headers, "transfer-encoding"):
+        body = _joined_chunks(body)
+    if _header(headers, "content-encoding") in ("gzip", "x-gzip", "deflate"):
+        try:
+            return zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(body)  # tells gzip and zlib data apart
+        except zlib.error:
+            return body
+    return body
 
 
 def _one_line(text: str) -> str:
@@ -55,11 +87,11 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
     for batch in batches:
         out = []
-        for source, uri, date, block in batch.itertuples(index=False, name=None):
+        for source, uri, date, block, known in batch.itertuples(index=False, name=None):
             block = bytes(block) if block is not None else b""
             headers, body = split_response(block)
-            html = body.decode(_charset(headers), "replace")
-            seen = digest(body)
+            html = page_bytes(headers, body).decode(_charset(headers), "replace")
+            seen = known or digest(body)
             if not source:
                 source = f"<urn:uuid:{uuid.uuid5(_NAMESPACE, f'{uri} {date} {digest(block)}')}>"
             fields = [f"source-header: {_one_line(x)}" for x in headers]
@@ -77,15 +109,17 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Two records for every archived response: its metadata and its plain text.
 
     ``responses`` has ``record_id, target_uri, warc_date`` (text) and ``block``
-    (binary: the HTTP response with headers).  Both derived records refer to
-    the response's id and carry its payload digest; the metadata record lists
-    the HTTP headers, title and links.  Record ids follow from the response's
+    (binary: the HTTP response with headers), and may have ``payload_digest``.
+    Both derived records refer to the response's id and carry its payload
+    digest, as archived or else computed; the metadata record lists the HTTP
+    headers, title and links.  Chunked and compressed pages are decoded.  Record ids follow from the response's
     id, so a task that runs again writes the same records.  A response without
     an id gets one from its address, date and content; a null block counts as
     empty; repeated responses give repeated records.
     """
+    known = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
     return responses.select(F.col("record_id").cast("string"), F.col("target_uri").cast("string"),
-                            F.col("warc_date").cast("string"), "block").mapInPandas(_records, RECORD_SCHEMA)
+                            F.col("warc_date").cast("string"), "block", known.cast("string")).mapInPandas(_records, RECORD_SCHEMA)
 
 
 def write_archive(records: DataFrame, path: str) -> None:

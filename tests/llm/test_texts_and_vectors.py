@@ -1,5 +1,6 @@
 """Neighbour search, language-model scores, personal data, pages and archives on made-up input."""
 
+import gzip
 import hashlib
 import math
 import random
@@ -16,7 +17,7 @@ from incomelens.llm.hashing import word_hashes
 from incomelens.llm.neighbours import nearest_neighbours
 from incomelens.llm.markup import plain_text
 from incomelens.llm.personal_data import estimate_reliability, find_personal_data
-from incomelens.llm.warc import derive_records, digest, read_archive, write_archive
+from incomelens.llm.warc import derive_records, digest, page_bytes, read_archive, write_archive
 from incomelens.llm.wrappers import align, extract_main_text, fold, match
 
 
@@ -273,3 +274,20 @@ def test_archive_records_link_to_their_response_and_survive_a_round_trip(spark,
     again = read_archive(spark, str(tmp_path / "out"))
     by_id = lambda found: sorted((tuple(r) for r in found), key=lambda r: r[1])
     assert by_id(again.select(made.columns).collect()) == by_id(got)
+
+
+def test_compressed_and_chunked_responses(spark):
+    page = "<head><title>T</title></head><p>Tëxt</p>".encode()
+    packed = gzip.compress(page)
+    chunks = b"5;x=1\r\n" + packed[:5] + b"\r\n" + f"{len(packed) - 5:x}".encode() + b"\r\n" + packed[5:] + b"\r\n0\r\n\r\n"
+    coded, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    assert page_bytes([coded, chunked], chunks) == page_bytes([coded], packed) == page
+    assert page_bytes([coded, chunked], page) == page_bytes([chunked], b"") + page  # already decoded by the crawler
+    head = f"HTTP/1.1 200 OK\r\n{coded}\r\n{chunked}\r\n\r\n".encode()
+    rows = [("<urn:r:1>", None, None, bytearray(head + chunks), "sha1:GIVEN", "x")] * 2
+    df = spark.createDataFrame(rows, "record_id string, target_uri string, warc_date string, block binary, "
+                                     "payload_digest string, warc_type string")
+    got = derive_records(df).collect()
+    assert [r.block for r in got if r.warc_type == "conversion"] == ["Tëxt"] * 2
+    assert {r.source_digest for r in got} == {"sha1:GIVEN"} and len(got) == 4
+    assert derive_records(df.limit(0)).collect() == []
