@@ -92,8 +92,7 @@ def wage_effects(spark: SparkSession, data_dir: str, country: str = "AT", year:
     rows = wage_earners(spark, data_dir, country, year).checkpoint()
     train = stratified_split(rows, "actual", PK).where("is_train")
     forests = grow_forests(train, "pb020", PK, FEATURES, "actual", "weight", WAGE_SPEC)
-    trees = forests.trees.get(country)
-    cuts = {f: np.unique(trees.cut[trees.feature == i]).tolist() if trees else [] for i, f in enumerate(FEATURES)}
+    cuts = {f: own.tolist() for f, own in zip(FEATURES, forests.cuts.get(country, [np.empty(0)] * len(FEATURES)))}
     # a value stands for all up to its cut; one beyond the last cut stands for the rest
     places = [(f, place, value) for f in FEATURES for place, value in enumerate([*cuts[f], float("inf")])]
     asked = spark.createDataFrame(places, "variable string, place int, set double")

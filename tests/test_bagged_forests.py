@@ -140,3 +140,14 @@ def test_reloaded_income_forests_predict_the_same(spark, sf_dir):
     assert set(got["model"]) == {"Y_netto_kombi", "Y_netto", "Y_brutto"}
     assert np.allclose(got["predicted"], got["reloaded"], rtol=1e-12)
     assert not got["is_train"].all()
+
+
+def test_large_forests_grow_level_by_level_to_the_same_trees(people, forests):
+    # nodes of more than 100 draws are split over all tasks, the rest of each branch in one
+    other = grow_forests(people, "g", ["id"], ["a", "b", "c"], "y", "w", SPEC, local_rows=100)
+    for g, trees in forests.trees.items():
+        again = other.trees[g]
+        assert len(again.value) == len(trees.value)
+        assert sorted(again.value) == pytest.approx(sorted(trees.value))
+    first, second = (predict_forests(people, f, "g", ["id"], "w").orderBy("id").toPandas() for f in (forests, other))
+    pd.testing.assert_frame_equal(first, second)
