@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from incomelens.llm.bigram_model import END, _pair_rows, fit_bigram_model, score_texts, token_scores
 from incomelens.llm.hashing import word_hashes
+from incomelens.llm import neighbours
 from incomelens.llm.neighbours import nearest_neighbours
 from incomelens.llm.markup import plain_text
 from incomelens.llm.personal_data import estimate_reliability, find_personal_data
@@ -50,6 +51,16 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(df.limit(0), df.limit(0)).collect() == []
 
 
+def test_neighbours_do_not_depend_on_how_shards_and_queries_are_grouped(spark, monkeypatch):
+    rows = np.random.default_rng(3).normal(size=(900, 8)).tolist()
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    search = lambda: nearest_neighbours(df, df.where("vec_id % 9 = 0"), shard_rows=100).orderBy("query_id", "rank").collect()
+    whole = search()
+    for name, value in (("QUERY_BLOCK", 30), ("SHARD_GROUPS", 2), ("SHARDS_AT_ONCE", 4)):
+        monkeypatch.setattr(neighbours, name, value)
+    assert len(whole) == 500 and search() == whole
+
+
 def test_equally_near_vectors_come_by_their_id(spark):
     # made-up vectors: all but the query have the same cosine with it, some of them in the same direction
     side = lambda i, size: [size] + [size if j == i else 0.0 for j in range(1, 12)]
