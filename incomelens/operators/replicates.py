@@ -16,8 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bagged_forests import poisson_draws
-
 REPLICATES = 200
 BINS = 4096
 ROWS_AT_ONCE = 5_000
@@ -45,6 +43,14 @@ def measures(x: np.ndarray, weights: np.ndarray, smooth: bool = False) -> dict[s
     return {"median": median, "poverty_rate": poor, "gini": gini}
 
 
+def _draws(keys: np.ndarray, replicates: int) -> np.ndarray:
+    """How often each replicate draws each row: Poisson numbers that follow from the row's key alone."""
+    out = np.zeros((len(keys), replicates), np.uint16)
+    for i, key in enumerate(keys.astype(np.uint64)):
+        out[i] = np.random.Generator(np.random.Philox(key=int(key))).poisson(1.0, replicates)
+    return out
+
+
 def replicate_errors(rows: DataFrame, groups: list[str], ids: list[str], value: str, weight: str,
                      replicates: int = REPLICATES, bins: int = BINS, seed: int = 42) -> DataFrame:
     """``groups..., measure, std_error`` of each group; values must be known and weights above 0.
@@ -63,7 +69,7 @@ def replicate_errors(rows: DataFrame, groups: list[str], ids: list[str], value:
             for at in range(0, large.num_rows, ROWS_AT_ONCE):
                 batch = large.slice(at, ROWS_AT_ONCE)
                 names, x, w = np.array(batch["group"].to_pylist(), object), batch["x"].to_numpy(), batch["w"].to_numpy()
-                drawn = poisson_draws(batch["key"].to_numpy(), np.ones(len(x)), replicates) * w[:, None]
+                drawn = _draws(batch["key"].to_numpy(), replicates) * w[:, None]
                 for name in set(names):
                     own = np.flatnonzero(names == name)
                     place = np.searchsorted(cuts[name], x[own], "left")
