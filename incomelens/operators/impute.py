@@ -1,11 +1,10 @@
 """Donor imputation: nearest-donor search and predictive mean matching.
 
 Nearest donors are found without pairing rows: recipients and donors are
-sorted together by group and score over range partitions, and a running count
-numbers the donors through all partitions.  The donors around a recipient are
-the ones numbered just below and above its own count.  Each recipient looks at
-``k`` donors on each side, keeps the ``k`` closest and takes one of them by a
-seeded hash.
+sorted together by group and score over range partitions.  Each recipient looks
+at ``k`` donors on each side in that order, keeps the ``k`` closest and takes
+one of them by a seeded hash.  A partition also gets the nearest donors of its
+neighbours, so its edges don't matter.
 
 Predictive mean matching scores every partly missing column by a linear
 regression on the other columns; a missing value takes the observed value of a
@@ -25,7 +24,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_missing
@@ -44,29 +45,63 @@ def nearest_donor_values(rows: DataFrame, groups: list[str], id_cols: list[str],
     group has no donor are absent.
     """
     keys = list(dict.fromkeys(groups + id_cols))
-    base = rows.select(*keys, F.col(score).cast("double").alias("_s"),
-                       F.col(value).alias("_v"), F.col(is_donor).alias("_d")).checkpoint()
+    known = rows.where(F.col(is_donor).isNotNull())
+    for g in groups:
+        known = known.where(F.col(g).isNotNull())
+    base = known.select(*keys, F.col(score).cast("double").alias("_s"), F.col(value).alias("_v"), F.col(is_donor).alias("_d"),
+                        F.xxhash64(F.lit(0), *groups).alias("_g"), F.xxhash64(F.lit(int(seed)), F.lit(salt), *keys).alias("_h")).checkpoint()
     blocks = max(1, math.ceil(base.count() / block_rows))
-    order = [*groups, "_s", F.col("_d").desc(), *id_cols]
-    placed = base.repartitionByRange(blocks, *groups, "_s", *id_cols).withColumn("_p", F.spark_partition_id())
-    running = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = placed.withColumn("_seq", F.sum(F.col("_d").cast("long")).over(running)).checkpoint()
-    # one row for each block: how many donors the blocks before it hold
-    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    before = placed.groupBy("_p").agg(F.max("_seq").alias("_size")).select(
-        "_p", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    seq = placed.join(before, "_p").withColumn("_seq", F.col("_seq") + F.col("_before"))
-    donors = seq.where("_d").select(*[F.col(g).alias(f"_donor_{g}") for g in groups], F.col("_seq").alias("_cand"),
-                                    F.col("_s").alias("_ds"), F.col("_v").alias("donor_value"))
-    recipients = seq.where("not _d").select(
-        *keys, "_s", F.explode(F.sequence(F.col("_seq") - k + 1, F.col("_seq") + k)).alias("_cand"))
-    same = [F.col(g) == F.col(f"_donor_{g}") for g in groups]
-    near = recipients.join(donors.withColumnRenamed("_cand", "_number"), [F.col("_cand") == F.col("_number"), *same])
-    closest = Window.partitionBy(*keys).orderBy(F.abs(F.col("_s") - F.col("_ds")), "_cand")
-    ranked = near.withColumn("_r", F.row_number().over(closest)).where(F.col("_r") <= k)
-    ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    pick = F.pmod(F.xxhash64(F.lit(int(seed)), F.lit(salt), *keys), F.col("_n")) + 1
-    return ranked.where(F.col("_r") == pick).select(*keys, "donor_value")
+    placed = (base.repartitionByRange(blocks, *groups, "_s", *id_cols)
+              .sortWithinPartitions(*groups, "_s", F.col("_d").desc(), *id_cols)
+              .withColumn("_p", F.spark_partition_id()).checkpoint())
+    kind = {f.name: f.dataType.simpleString() for f in placed.schema.fields}
+
+    def outermost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for donors in _whole(batches):
+            first, last = (donors.filter(pc.equal(donors["_g"], donors["_g"][i])) for i in (0, len(donors) - 1))
+            for part, upper in ((first[:k], False), (last[max(0, len(last) - k):], True)):
+                part = part.append_column("upper", pa.array([upper] * len(part), pa.bool_()))
+                yield from part.append_column("place", pa.array(range(len(part)), pa.int32())).to_batches()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _whole(batches):
+            yield from _near_values(block, edges, keys, k).to_batches()
+
+    # at most 2k donors of each block
+    edges = placed.where("_d").select("_p", "_g", "_s", "_v").mapInArrow(
+        outermost, f"_p int, _g long, _s double, _v {kind['_v']}, upper boolean, place int").toArrow()
+    edges = edges.sort_by([("_p", "ascending"), ("place", "ascending")])
+    found = placed.mapInArrow(search, ", ".join(f"`{c}` {kind[c]}" for c in keys) + f", donor_value {kind['_v']}")
+    return found.dropDuplicates(keys)
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition as one table, or nothing if it has none."""
+    found = [b for b in batches if len(b)]
+    if found:
+        yield pa.Table.from_batches(found)
+
+
+def _near_values(block: pa.Table, edges: pa.Table, keys: list[str], k: int) -> pa.Table:
+    """The recipients of a sorted block, each with the value of one of its ``k`` closest donors."""
+    own, is_donor = block["_p"][0], block["_d"].to_numpy()
+    # a group that goes on in other blocks is the last or the first one there
+    below = edges.filter(pc.and_(edges["upper"], pc.and_(pc.less(edges["_p"], own), pc.equal(edges["_g"], block["_g"][0]))))
+    above = edges.filter(pc.and_(pc.invert(edges["upper"]), pc.and_(pc.greater(edges["_p"], own), pc.equal(edges["_g"], block["_g"][-1]))))
+    below = below[max(0, len(below) - k):]
+    donors = pa.concat_tables([t.select(["_g", "_s", "_v"]) for t in (below, block.filter(block["_d"]), above[:k])], promote_options="default")
+    if not len(donors):
+        return block[:0].select(keys).append_column("donor_value", donors["_v"])
+    asked = np.flatnonzero(~is_donor)
+    near = (len(below) + np.cumsum(is_donor)[asked])[:, None] + np.arange(-k, k)
+    inside = (near >= 0) & (near < len(donors))
+    near = np.where(inside, near, 0)
+    inside &= donors["_g"].to_numpy()[near] == block["_g"].to_numpy()[asked][:, None]
+    apart = np.abs(block["_s"].to_numpy()[asked][:, None] - donors["_s"].to_numpy()[near])
+    closest, number = np.lexsort((apart, ~inside), axis=1), np.minimum(inside.sum(1), k)
+    each = np.arange(len(asked))
+    near = near[each, closest[each, block["_h"].to_numpy()[asked] % np.maximum(number, 1)]]
+    return block.select(keys).take(asked[number > 0]).append_column("donor_value", donors["_v"].take(near[number > 0]))
 
 
 def _regressions(rows: DataFrame, targets: list[str], predictors: list[str]) -> np.ndarray:

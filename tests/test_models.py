@@ -82,6 +82,13 @@ def test_donors_are_near_for_any_block_size(spark):
         assert len(got) == 300 and set(got["donor_value"]) <= {95, 96, 97, 98, 99}
 
 
+def test_donor_search_pairs_no_rows(spark, capsys):
+    rows = spark.range(100).select("id", F.col("id").cast("double").alias("x"), F.col("id").alias("z"), (F.col("id") % 2 == 0).alias("donor"))
+    nearest_donor_values(rows, [], ["id"], "x", "z", "donor").explain()
+    plan = capsys.readouterr().out
+    assert "Arrow" in plan and "Join" not in plan
+
+
 def test_pmm_fills_many_columns(spark):
     rows = spark.range(600).select("id", (F.col("id") % 50).cast("double").alias("x"), *[
         F.when((F.col("id") + c) % 9 != 0, F.col("id") % 50 * (c + 1)).alias(f"c{c}") for c in range(7)])
