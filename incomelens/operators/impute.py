@@ -147,30 +147,29 @@ def impute_pmm(df: DataFrame, id_cols: list[str], columns: list[str], predictors
         return df
     types = {f.name: f.dataType for f in df.schema.fields}
     flags = {c: f"_miss_{c}" for c in columns}
+    # steps are stored: what the optimizer infers about a checkpoint's many columns would grow with every sweep
     out = df.withColumns({flags[c]: is_missing(c, types[c]) for c in columns})
     stats = out.agg(*[F.percentile_approx(F.when(~F.col(flags[c]), F.col(c)), 0.5, 10_000)
                       .alias(f"m_{c}") for c in columns]).first()
     order = [c for c in columns if stats[f"m_{c}"] is not None]
-    out = out.withColumns({c: F.when(F.col(flags[c]), F.lit(stats[f"m_{c}"]).cast(types[c]))
-                           .otherwise(F.col(c)) for c in columns}).checkpoint(eager=True)
+    out = stored(out.withColumns({c: F.when(F.col(flags[c]), F.lit(stats[f"m_{c}"]).cast(types[c]))
+                                  .otherwise(F.col(c)) for c in columns}))
     predictors = list(predictors)
     for sweep in range(sweeps):
         fitted = _regressions(out, order, predictors)
         parts = []
         for c, weights in zip(order, fitted.tolist()):
-            score = F.lit(weights[0])
-            for name, weight in zip(order + predictors, weights[1:]):
-                if weight:
-                    score = score + F.col(name).cast("double") * weight
+            terms = [f"double(`{name}`) * ({weight!r}D)" for name, weight in zip(order + predictors, weights[1:]) if weight]
+            score = F.expr(" + ".join([f"({weights[0]!r}D)", *terms]))
             parts.append(F.struct(F.lit(c).alias("_column"), score.alias("_score"), F.col(c).cast("double").alias("_value"),
                                   (~F.col(flags[c])).alias("_donor")))
         scored = out.select(*id_cols, F.inline(F.array(*parts)))
         found = nearest_donor_values(scored, ["_column"], id_cols, "_score", "_value", "_donor", k, seed, str(sweep), block_rows)
         filled = found.groupBy(*id_cols).agg(*[
             F.max(F.when(F.col("_column") == c, F.col("donor_value"))).alias(f"_fill_{c}") for c in order])
-        out = out.join(filled, id_cols, "left").withColumns({
+        out = stored(out.join(filled, id_cols, "left").withColumns({
             c: F.when(F.col(flags[c]), F.coalesce(F.col(f"_fill_{c}").cast(types[c]), F.col(c))).otherwise(F.col(c))
-            for c in order}).drop(*[f"_fill_{c}" for c in order]).checkpoint()
+            for c in order}).drop(*[f"_fill_{c}" for c in order]))
     return out.drop(*flags.values())
 
 
