@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from incomelens.operators import bagged_forests
 from incomelens.operators.bagged_forests import forest_nodes, forests_from_nodes, grow_forests, predict_forests
 from incomelens.operators.forest import ForestSpec, metrics
 from incomelens.operators.importance import shuffle_within
@@ -151,3 +152,11 @@ def test_large_forests_grow_level_by_level_to_the_same_trees(people, forests):
         assert sorted(again.value) == pytest.approx(sorted(trees.value))
     first, second = (predict_forests(people, f, "g", ["id"], "w").orderBy("id").toPandas() for f in (forests, other))
     pd.testing.assert_frame_equal(first, second)
+
+
+def test_rows_are_scored_in_small_parts(people, forests, monkeypatch):
+    whole = predict_forests(people, forests, "g", ["id"], "w").orderBy("id").toPandas()
+    # the packed rows of a part with 40 predictors, of which a task holds a few copies
+    assert bagged_forests.PART_ROWS * bagged_forests._row_type(40, "key", "mean").itemsize < 50e6
+    monkeypatch.setattr(bagged_forests, "PART_ROWS", 100)
+    pd.testing.assert_frame_equal(whole, predict_forests(people, forests, "g", ["id"], "w").orderBy("id").toPandas())
