@@ -87,26 +87,24 @@ def wage_effects(spark: SparkSession, data_dir: str, country: str = "AT", year:
 
     The forest tells a predictor's values apart only where a tree cuts, which
     is at most 31 places.  So everybody is scored once per predictor and range
-    between cuts, however many values there are.
+    between cuts, however many values there are, all in one walk down each tree.
     """
     rows = wage_earners(spark, data_dir, country, year).checkpoint()
     train = stratified_split(rows, "actual", PK).where("is_train")
     forests = grow_forests(train, "pb020", PK, FEATURES, "actual", "weight", WAGE_SPEC)
     cuts = {f: own.tolist() for f, own in zip(FEATURES, forests.cuts.get(country, [np.empty(0)] * len(FEATURES)))}
-    # a value stands for all up to its cut; one beyond the last cut stands for the rest
-    places = [(f, place, value) for f in FEATURES for place, value in enumerate([*cuts[f], float("inf")])]
-    asked = spark.createDataFrame(places, "variable string, place int, set double")
-    moved = rows.join(F.broadcast(asked)).withColumns({
-        f: F.when(F.col("variable") == f, F.col("set")).otherwise(F.col(f)) for f in FEATURES})
+    places = [(f, place) for f in FEATURES for place in range(len(cuts[f]) + 1)]
+    asked = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "pos int, variable string, place int")
     weighted = lambda c: F.sum(F.col("weight") * F.col(c)) / F.sum("weight")
-    predicted = predict_forests(moved, forests, "pb020", PK).groupBy("variable", "place").agg(
-        weighted("prediction").alias("predicted"))
+    predicted = (predict_forests(rows.select("pb020", "weight", *FEATURES), forests, "pb020", PK, moved=True)
+                 .select("weight", F.posexplode("moved_predictions").alias("pos", "prediction"))
+                 .groupBy("pos").agg(weighted("prediction").alias("predicted")).join(F.broadcast(asked), "pos").drop("pos"))
     below = lambda f: F.aggregate(F.array(*map(F.lit, cuts[f])).cast("array<double>"), F.lit(0),
                                   lambda n, cut: n + (F.col(f) > cut).cast("int"))
     values = rows.select("weight", "actual", F.inline(F.array(*[
         F.struct(F.lit(f).alias("variable"), F.col(f).alias("value"), below(f).alias("place")) for f in FEATURES])))
     return (values.groupBy("variable", "value", "place").agg(F.count("*").alias("persons"), weighted("actual").alias("mean_wage"))
-            .join(F.broadcast(predicted), ["variable", "place"])
+            .join(F.broadcast(predicted), ["variable", "place"], "left")
             .select("variable", "value", "persons", "mean_wage", "predicted"))
 
 

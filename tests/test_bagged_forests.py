@@ -136,6 +136,44 @@ def test_effects_and_unseen_predictions_stay_within_the_wages(spark, sf_dir):
     assert set(effects.loc[effects["variable"] == "Hours", "value"]) == set(rows["Hours"])
 
 
+def test_moved_predictions_match_rows_with_one_value_changed(people, forests, monkeypatch):
+    monkeypatch.setattr(bagged_forests, "MOVES_PER_BLOCK", 1_000)  # rows are scored in many blocks and parts
+    got = predict_forests(people, forests, "g", ["id"], "w", moved=True).orderBy("id").toPandas()
+    plain = predict_forests(people, forests, "g", ["id"], "w").orderBy("id").toPandas()
+    pd.testing.assert_frame_equal(got[plain.columns], plain)
+    for g in ("AA", "BB"):
+        moves = np.array(got.loc[got["g"] == g, "moved_predictions"].tolist())
+        places = [(f, value) for f, cuts in zip("abc", forests.cuts[g]) for value in [*cuts, np.inf]]
+        assert moves.shape == (300, len(places))
+        for i in (0, 7, 31, 40, len(places) - 1):
+            feature, value = places[i]
+            changed = people.where(F.col("g") == g).withColumn(feature, F.lit(float(value)))
+            expected = predict_forests(changed, forests, "g", ["id"]).orderBy("id").toPandas()["prediction"]
+            assert moves[:, i] == pytest.approx(expected.to_numpy())
+
+
+def test_effects_send_everybody_to_the_trees_once(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    persons = pd.DataFrame({f: rng.integers(0, 9, 400).astype(float) for f in forest_studies.FEATURES})
+    persons = persons.assign(pb010=2017, pb020="AT", pb030=range(400), weight=rng.uniform(1, 3, 400),
+                             actual=1000 + 100 * persons["Hours"] + rng.uniform(0, 50, 400))
+    rows, asked = spark.createDataFrame(persons).checkpoint(), []
+
+    def scored(df, forests, *args, **options):
+        asked.append((df.count(), forests))
+        return predict_forests(df, forests, *args, **options)
+
+    monkeypatch.setattr(forest_studies, "wage_earners", lambda *_: rows)
+    monkeypatch.setattr(forest_studies, "predict_forests", scored)
+    effects = forest_studies.wage_effects(spark, "").toPandas().set_index(["variable", "value"])
+    (count, forests), = asked
+    assert count == 400
+    assert len(effects) == sum(persons[f].nunique() for f in forest_studies.FEATURES)
+    for variable, value in (("Hours", 0.0), ("Hours", 8.0), ("Age", 4.0)):
+        moved = predict_forests(rows.withColumn(variable, F.lit(value)), forests, "pb020", []).toPandas()
+        assert effects.loc[(variable, value), "predicted"] == pytest.approx(np.average(moved["prediction"], weights=moved["weight"]))
+
+
 def test_reloaded_income_forests_predict_the_same(spark, sf_dir):
     got = forest_studies.income_study_bundle(spark, sf_dir).toPandas()
     assert set(got["model"]) == {"Y_netto_kombi", "Y_netto", "Y_brutto"}
