delivery_revisions: each survey file is shuffled once

Symptom: Comparing deliveries moved almost five times as many bytes between tasks as the survey files hold.
Evidence: Over 0.10 GB the plan shuffled every full row twice, by key and delivery time to drop copies and then by key to compare deliveries: 495 MB written and read, 386 CPU seconds a GB.
Fix: Rows are dealt out by record key first; dropping copies and comparing deliveries then use that same partitioning and one sort. All copies of a record now meet in one task before they are dropped, where the sort can spill.
Effect: at 1 GB of input CPU 1086 -> 570 s, shuffle 5.05 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 3687 -> 2174 s, shuffle 30.53 -> 12.73 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 6.19 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 892 -> 704 s, shuffle 5.17 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 369 -> 252 MB.

@@ -20,7 +20,9 @@ def column_revisions(df: DataFrame, survey: SurveyFile) -> DataFrame:
     keys = [*survey.key, survey.delivered]
     columns = {f.name: f.dataType for f in df.schema.fields if f.name not in keys}
     known = {c: nan_to_null(c) if isinstance(t, (T.DoubleType, T.FloatType)) else F.col(c) for c, t in columns.items()}
-    rows = df.dropDuplicates(keys).select(*keys, F.struct(*[v.alias(c) for c, v in known.items()]).alias("new"))
+    # rows of one key meet once: copies are dropped and deliveries compared where they lie
+    rows = (df.repartition(*survey.key)
+            .select(*keys, F.struct(*[v.alias(c) for c, v in known.items()]).alias("new")).dropDuplicates(keys))
     pairs = rows.withColumn("old", F.lag("new").over(Window.partitionBy(*survey.key).orderBy(survey.delivered)))
 
     def measures(c: str) -> F.Column:

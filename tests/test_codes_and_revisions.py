@@ -31,6 +31,22 @@ def test_revisions_compare_each_delivery_with_the_one_before(spark):
     assert sorted(map(tuple, got.collect())) == [("t", 3, 2, 1, 0, None), ("x", 3, 2, 0, 1, 2.0)]
 
 
+def test_revisions_of_rows_without_key_or_delivery_time(spark):
+    day = lambda n: dt.datetime(2026, 1, n)
+    rows = [(None, 2017, 1, None, 1.0), (None, 2017, 1, None, 1.0), (None, 2017, 1, day(2), 4.0), ("AT", None, None, day(1), None),
+            ("AT", None, None, day(3), 2.0), ("AT", None, None, day(3), 2.0), ("AT", 2017, None, day(4), 9.0)]
+    df = spark.createDataFrame(rows, "c string, y int, id int, loaded_at timestamp, x double")
+    survey = SurveyFile("made_up", "c", "y", "id")
+    assert [tuple(r) for r in column_revisions(df, survey).collect()] == [("x", 2, 2, 1, 0, 3.0)]
+    assert [tuple(r) for r in column_revisions(df.limit(0), survey).collect()] == [("x", 0, 0, 0, 0, None)]
+
+
+def test_revisions_shuffle_a_file_once(spark):
+    df = spark.createDataFrame([], "c string, y int, id int, loaded_at timestamp, x double, t string")
+    found = column_revisions(df, SurveyFile("made_up", "c", "y", "id"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_numbers_in_any_white_space(spark):
     texts = ["\t12.5\n", " 1e3 ", "1 2", "", None, "NaN", "\r\n-7"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
